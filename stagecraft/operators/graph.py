@@ -21,38 +21,53 @@ def _nodes(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("node"))).distinct())
 
 
-def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 200, checkpoint_every: int = 5) -> DataFrame:
+def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float | None = None,
+             max_iter: int = 400, block: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns ``node, rank``.
 
-    ``edges`` has ``src, dst, weight``. Iterates until the L1 change of the
-    rank vector drops below ``tol`` (ranks sum to 1) or ``max_iter``.
+    ``edges`` has ``src, dst, weight``. When dangling nodes jump uniformly, as
+    the teleport does, the PageRank vector is the normalised solution of
+    ``y = damping * P'^T y + (1 - damping) / N`` where ``P'`` keeps only real
+    out-links. That iteration needs no global sum, so ``block`` iterations
+    chain into one plan (a join and an aggregation each) and run as one job,
+    cut by a reliable checkpoint. Between blocks the change of the normalised
+    vector is measured; the remaining error is at most a fraction
+    ``damping**block / (1 - damping**block)`` of it, and iteration stops when
+    every rank is within a relative 1e-5 of the fixed point by default.
     """
     checkpoint_dir(spark)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Links by source and nodes by id share one hash layout, so an iteration
+    # shuffles only its per-target sums; checkpoints keep the layout.
     links = (edges.join(out_w, "src")
              .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-             .repartition("src").checkpoint())
-    nodes = _nodes(edges).checkpoint()
+             .repartition(parts, "src").checkpoint())
+    nodes = _nodes(edges).repartition(parts, "node").checkpoint()
     n = nodes.count()
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").checkpoint()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for i in range(1, max_iter + 1):
-        dangling_mass = dangling.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)))
-        base = F.lit((1 - damping) / n) + F.lit(damping / n) * dangling_mass.scalar()
-        incoming = (links.join(ranks.withColumnRenamed("node", "src"), "src")
-                    .groupBy(F.col("dst").alias("node"))
-                    .agg(F.sum(F.col("rank") * F.col("share")).alias("inc")))
-        new = (nodes.join(incoming, "node", "left")
-               .select("node", (base + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        delta = (new.join(ranks.withColumnRenamed("rank", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks.unpersist()
-        ranks = new
-        if delta is not None and delta < tol:
-            break
-    return ranks
+    if tol is None:
+        shrink = damping ** block
+        tol = 1e-5 * (1 - damping) / n * (1 - shrink) / shrink
+    teleport = F.lit((1 - damping) / n)
+    y = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    prev, prev_total = None, None
+    for _ in range(0, max_iter, block):
+        for _ in range(block):
+            incoming = (links.join(y.select(F.col("node").alias("src"), "rank"), "src")
+                        .groupBy(F.col("dst").alias("node"))
+                        .agg(F.sum(F.col("rank") * F.col("share")).alias("inc")))
+            y = nodes.join(incoming, "node", "left").select(
+                "node", (teleport + F.lit(damping) * F.coalesce("inc", F.lit(0.0))).alias("rank"))
+        y = y.checkpoint()
+        total = y.agg(F.sum("rank")).first()[0]
+        if prev is not None:
+            delta = (y.join(prev.select("node", F.col("rank").alias("old")), "node")
+                     .agg(F.sum(F.abs(F.col("rank") / F.lit(total) - F.col("old") / F.lit(prev_total))))
+                     .first()[0])
+            if delta < tol:
+                break
+        prev, prev_total = y, total
+    return y.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 100,
