@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Surrounding white space as Python's str.strip() sees it: every Unicode
-# White_Space code point plus the information separators U+001C..U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# Surrounding white space as Python's str.strip() sees it: U+0009..U+000D,
+# U+001C..U+001F, U+0020, U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028,
+# U+2029, U+202F, U+205F and U+3000.
+EDGE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c: Column | str) -> Column:
@@ -19,8 +22,9 @@ def _col(c: Column | str) -> Column:
 
 
 def strip(c: Column | str) -> Column:
-    """Remove surrounding Unicode white space (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding Unicode white space (Spark's one-argument ``trim`` removes
+    only spaces); ``btrim`` with the character set avoids a regular expression."""
+    return F.btrim(_col(c), F.lit(EDGE_SPACE))
 
 
 def normalize_terminator(c: Column | str) -> Column:
@@ -58,14 +62,16 @@ def bracket_date(c: Column | str) -> Column:
 def bracket_timestamp(c: Column | str) -> Column:
     """Timestamp without time zone of a field ``[yyyy-MM-dd HH:mm:ss]``; NULL otherwise."""
     s = strip(c)
-    pat = r"^\[([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\]$"
+    pat = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\]$"
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, pat, i).cast("int")
+    def part(pos: int, n: int) -> Column:
+        return F.substring(s, pos, n).cast("int")
 
+    # Once the pattern matches, every part sits at a fixed position.
     return F.when(
         s.rlike(pat),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
+        F.try_make_timestamp_ntz(part(2, 4), part(7, 2), part(10, 2), part(13, 2), part(16, 2),
+                                 part(19, 2)),
     )
 
 

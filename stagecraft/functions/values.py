@@ -47,13 +47,14 @@ def parse_day_first(c: Column | str) -> Column:
     Seconds, other layouts, padding and impossible dates give NULL.
     """
     c = _col(c)
+    parts = F.split(c, "[- :]")
 
     def part(i: int) -> Column:
-        return F.regexp_extract(c, _DAY_FIRST, i).cast("int")
+        return F.get(parts, i).cast("int")
 
     return F.when(
         c.rlike(_DAY_FIRST),
-        F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
+        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0)),
     )
 
 

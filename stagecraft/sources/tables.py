@@ -10,6 +10,7 @@ current staging tables ``tweet_data``, ``warehouse_temperature`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -18,4 +19,23 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Scan one Parquet table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark, spark.read.parquet(table_path(base_dir, name)))
+
+
+def spread(spark: SparkSession, scan: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A large table arrives as many files and row groups and is split by the
+    scan itself; a table written as one file with one row group would run all
+    per-row parsing in a single task. Such a scan is redistributed over every
+    core by the hash of each row's position in the scan (a small shuffle, since
+    only small inputs split this way). A re-run of a lost task reads the same
+    file in the same order, so rows land where they did before; unlike a
+    round-robin repartition this needs no sort, and unlike a hash of the row
+    values it spreads repeated rows too. Filters and column pruning still reach
+    the scan below the redistribution.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, F.monotonically_increasing_id())
