@@ -125,32 +125,25 @@ def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
     """For each reading, count and mean temp of its room over (t - hours, t].
 
     Readings are summed per room and minute (timestamps carry minute
-    precision, so a room has at most one bucket per minute). Running totals
-    over the buckets take one ordered pass; the total just before the window
-    comes from a probe row placed ``hours`` earlier in the same ordering, so
-    each window sum is a difference of two running totals instead of a
-    re-aggregation of its whole frame. The result joins back on room and minute.
+    precision, so a room has at most one bucket per minute however many
+    readings arrive). One ordered pass over a room's buckets gives running
+    totals; a second window over the same partitioning and order takes the
+    running total at the last bucket at least ``hours`` earlier (a frame that
+    only grows, so the pass stays linear), and each window sum is the
+    difference of the two. The result joins back on room and minute.
     """
     span = hours * 60
     minute = (TM.epoch_seconds("noted_date") / 60).cast("long")
     per_minute = (readings.withColumn("minute", minute)
                   .groupBy("room_id", "minute")
                   .agg(F.sum("temp").alias("s"), F.count(F.lit(1)).alias("n")))
-    ordered = Window.partitionBy("room_id").orderBy("minute", "probe")
+    ordered = Window.partitionBy("room_id").orderBy("minute")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    buckets = per_minute.select("room_id", "minute", F.lit(0).alias("probe"), "s", "n")
-    probes = per_minute.select("room_id", (F.col("minute") - span).alias("minute"),
-                               F.lit(1).alias("probe"), F.lit(None).cast("double").alias("s"),
-                               F.lit(None).cast("long").alias("n"))
-    totals = (buckets.unionByName(probes)
-              .withColumn("cum_s", F.sum("s").over(running))
+    before = ordered.rangeBetween(Window.unboundedPreceding, -span)
+    totals = (per_minute.withColumn("cum_s", F.sum("s").over(running))
               .withColumn("cum_n", F.sum("n").over(running)))
-    at = totals.filter(F.col("probe") == 0).select("room_id", "minute", "cum_s", "cum_n")
-    before = totals.filter(F.col("probe") == 1).select(
-        F.col("room_id").alias("b_room"), (F.col("minute") + span).alias("b_minute"),
-        F.coalesce("cum_s", F.lit(0.0)).alias("b_s"), F.coalesce("cum_n", F.lit(0)).alias("b_n"))
-    rolled = (at.join(before, F.col("room_id").eqNullSafe(F.col("b_room"))
-                      & (F.col("minute") == F.col("b_minute")))
+    rolled = (totals.withColumn("b_s", F.coalesce(F.last("cum_s").over(before), F.lit(0.0)))
+              .withColumn("b_n", F.coalesce(F.last("cum_n").over(before), F.lit(0)))
               .select(F.col("room_id").alias("r_room"), F.col("minute").alias("r_minute"),
                       ((F.col("cum_s") - F.col("b_s")) / (F.col("cum_n") - F.col("b_n"))).alias("rolling_avg"),
                       (F.col("cum_n") - F.col("b_n")).alias("rolling_n")))
