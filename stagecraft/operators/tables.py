@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 
 def by_document(rows: DataFrame, doc_col: str = "doc_id") -> DataFrame:
-    """Hash-partition rows by document, the one shuffle of the stitching chain."""
+    """Hash-partition rows by document; every later step of the stitching chain
+    works within a document and needs no further shuffle."""
     return rows.repartition(doc_col)
 
 

@@ -27,10 +27,15 @@ TEXT_CELLS = ["nama", "kegiatan_usaha", "lokasi", "status_operasi"]
 
 
 def prepared_rows(table_rows: DataFrame) -> DataFrame:
-    """Rows partitioned by document, copies removed, with the document's shape columns."""
-    rows = ops.by_document(table_rows.select("doc_id", "page", "table_idx", "row_idx", "cells"))
-    rows = ops.first_copy(rows, ["doc_id", "table_idx", "row_idx"])
-    return ops.document_shape(rows)
+    """Rows with copies removed, partitioned by document, with the document's shape columns.
+
+    Copies are removed first, with map-side partial aggregation, so a row
+    repeated many times reaches the shuffle at most once per map task; only
+    distinct rows, bounded per document, are then shuffled by document.
+    """
+    rows = ops.first_copy(table_rows.select("doc_id", "page", "table_idx", "row_idx", "cells"),
+                          ["doc_id", "table_idx", "row_idx"])
+    return ops.document_shape(ops.by_document(rows))
 
 
 def document_rejects(table_rows: DataFrame) -> DataFrame:

@@ -73,13 +73,20 @@ def test_rejected_documents(spark):
     assert got == {"D3.pdf": ("missing_table_2", 2, 10), "D4.pdf": ("bad_width", 3, 9)}
 
 
-def test_stitching_shuffles_once(spark, capsys):
-    # Both table branches read one shuffle of the rows by document: the final
-    # plan holds a single exchange and reuses it for the second branch.
+def test_stitching_dedupes_before_the_document_shuffle(spark, capsys):
+    # Raw rows cross one shuffle, keyed by row and fed by a partial aggregation
+    # that collapses copies map-side; that exchange is reused by both table
+    # branches. Only distinct rows are then shuffled by document.
     records = S.stitched_records(rows_df(spark))
     records.collect()
     records.explain()
     final = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    shuffles = [ln for ln in final.splitlines() if ln.lstrip(" :+-").startswith("Exchange hashpartitioning")]
-    assert len(shuffles) == 1
-    assert final.count("ReusedExchange") == 1
+    lines = [ln.lstrip(" :+-*()0123456789") for ln in final.splitlines()]
+    raw = [i for i, ln in enumerate(lines)
+           if ln.startswith("Exchange hashpartitioning(doc_id") and "table_idx" in ln]
+    assert len(raw) == 1
+    below = lines[raw[0] + 1]
+    assert below.startswith(("HashAggregate", "SortAggregate")) and "partial_first" in below
+    assert sum(ln.startswith("ReusedExchange") and "table_idx" in ln for ln in lines) == 1
+    by_doc = [ln for ln in lines if ln.startswith("Exchange hashpartitioning(doc_id") and "REPARTITION_BY_COL" in ln]
+    assert 1 <= len(by_doc) <= 2
