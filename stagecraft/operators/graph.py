@@ -70,29 +70,38 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     return y.select("node", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 100,
-                         checkpoint_every: int = 5) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Undirected connected components; returns ``node, component`` (smallest node id).
 
-    Min-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.
+    Large-star and small-star steps in turn: every node points its larger, then
+    its smaller neighbours at the smallest node it sees. Links end up leading
+    straight to the smallest node of their component after a number of rounds
+    that grows with the logarithm of its size, so long chains are no problem.
+    The rounds go on until no link changes.
     """
     checkpoint_dir(spark)
-    both = (edges.select("src", "dst")
-            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src") != F.col("dst")).distinct()
-            .repartition("src").checkpoint())
-    labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(1, max_iter + 1):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        new = (labels.join(offered, "node", "left")
-               .select("node", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        new = new.checkpoint() if i % checkpoint_every == 0 else new.cache()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+
+    def pointed(links: DataFrame, lower: DataFrame) -> DataFrame:
+        """Both ends of every link ``a, b`` pointed at the smallest neighbour of ``a``."""
+        return links.join(lower, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+
+    def lowest(links: DataFrame) -> DataFrame:
+        return links.groupBy("a").agg(F.min("b").alias("low"))
+
+    def state(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    links = (edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+             .filter("a is not null and b is not null and a != b").distinct().checkpoint())
+    alone = _nodes(edges).filter("node is not null")
+    before, now = None, state(links)
+    while now != before:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = lowest(both).select("a", F.least("a", "low").alias("low"))
+        large = pointed(both.filter("b > a"), low).filter("a != b").distinct()
+        small_low = lowest(large)
+        links = (pointed(large, small_low).unionByName(small_low.withColumnRenamed("low", "b"))
+                 .filter("a != b").distinct().checkpoint())
+        before, now = now, state(links)
+    return (alone.join(links, F.col("node") == F.col("a"), "left")
+            .select("node", F.coalesce("b", "node").alias("component")))
