@@ -174,9 +174,8 @@ def drop_repeated_runs(docs: DataFrame, min_words: int = 50, id: str = "doc_id",
     def gone(line: Column, i: Column) -> Column:
         return F.exists(runs, lambda r: i.between(r["first_line"], r["last_line"])) & line.rlike(_WORD)
 
-    numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    deleted = F.when(copy, numbers).when(F.size(runs) > 0, F.filter(
-        numbers, lambda i: gone(F.get(lines, i), i))).otherwise(F.array().cast("array<int>"))
+    deleted = F.when(copy, F.sequence(F.lit(0), F.size(lines) - 1)).when(F.size(runs) > 0, F.array_compact(
+        F.transform(lines, lambda x, i: F.when(gone(x, i), i)))).otherwise(F.array().cast("array<int>"))
     kept = F.when(copy, F.lit("")).when(F.size(runs) > 0, F.array_join(
         F.filter(lines, lambda x, i: ~gone(x, i)), "\n")).otherwise(col(text))
     return joined.select(*(kept.alias(c) if c.lower() == text.lower() else col(c) for c in docs.columns
