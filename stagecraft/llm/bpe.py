@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
@@ -41,12 +42,15 @@ def rank_file(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = No
         return f.read()
 
 
+#: A pattern that takes any text as a single match.
+WHOLE = r"(?s:.+)"
+
+
 @lru_cache(maxsize=4)
-def _encodings(ranks: bytes, pattern: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
-    """The encoding, and one that takes any text as a single match of the pattern."""
-    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
-    return tuple(tiktoken.Encoding("ranks", pat_str=p, mergeable_ranks=table, special_tokens={})
-                 for p in (pattern, r"(?s:.+)"))
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
+    """The encoding of a rank file's content."""
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={})
 
 
 def _pieces(text: str) -> Iterator[tuple[str, bool]]:
@@ -71,11 +75,11 @@ def _runs(text: str) -> Iterator[tuple[str, bool]]:
 
 def encode_text(text: str, ranks: bytes, pattern: str = PATTERN) -> np.ndarray:
     """The ids of one text."""
-    split, whole = _encodings(ranks, pattern)
     if len(text) < LONG_RUN:
-        return split.encode_to_numpy(text, disallowed_special=())
-    return np.concatenate([(whole if single else split).encode_to_numpy(part, disallowed_special=())
-                           for part, single in _pieces(text) if part])
+        return encoding(ranks, pattern).encode_to_numpy(text, disallowed_special=())
+    return np.concatenate([
+        encoding(ranks, WHOLE if single else pattern).encode_to_numpy(part, disallowed_special=())
+        for part, single in _pieces(text) if part])
 
 
 def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
@@ -86,11 +90,10 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
     """
     @arrow_udf("n_tokens long, token_ids binary")
     def ids(texts: pa.Array) -> pa.Array:
-        found = [encode_text(t, ranks).astype("<u4", copy=False) if t else np.zeros(0, "<u4")
-                 for t in map(pa.StringScalar.as_py, texts)]
-        return pa.StructArray.from_arrays(
-            [pa.array([len(x) for x in found], pa.int64()),
-             pa.array([x.tobytes() for x in found], pa.binary())], ["n_tokens", "token_ids"])
+        packed = pa.array((encode_text(t, ranks).astype("<u4", copy=False).tobytes() if t else b""
+                           for t in map(pa.StringScalar.as_py, texts)), pa.binary())
+        n_tokens = pc.divide(pc.binary_length(packed), 4).cast(pa.int64())
+        return pa.StructArray.from_arrays([n_tokens, packed], ["n_tokens", "token_ids"])
 
     return with_fields(docs, ids(col(text)), "n_tokens", "token_ids")
 
@@ -99,8 +102,8 @@ def decoded(token_ids: Column, ranks: bytes) -> Column:
     """The bytes that packed ids stand for; null gives no bytes, an unknown id is an error."""
     @arrow_udf("binary")
     def raw(ids: pa.Array) -> pa.Array:
-        decode = _encodings(ranks, PATTERN)[0].decode_bytes
-        return pa.array([decode(np.frombuffer(x.as_buffer(), "<u4").tolist()) if x.is_valid else b""
-                         for x in ids], pa.binary())
+        decode = encoding(ranks).decode_bytes
+        return pa.array((decode(np.frombuffer(x.as_buffer(), "<u4").tolist()) if x.is_valid else b""
+                         for x in ids), pa.binary())
 
     return raw(token_ids)

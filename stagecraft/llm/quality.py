@@ -82,7 +82,8 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         columns = [np.concatenate(p) for p in zip(*parts)] or [np.zeros(0)] * len(METRICS)
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(METRICS))
 
-    return with_fields(docs, metrics(col(text)), *METRICS)
+    # Not repeated for a filter on the measures, which would double the work.
+    return with_fields(docs, metrics.asNondeterministic()(col(text)), *METRICS)
 
 
 def scores() -> dict[str, Column]:

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from stagecraft.llm.columns import col
 
 FILE_TOKENS = 1 << 28
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 FILES_SCHEMA = "part int, seq int, name string, n_docs long, n_tokens long, id_bytes int"
 #: Python splits words at these separators, the tokenizer does not.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"

@@ -54,7 +54,7 @@ def _power(n: int) -> np.ndarray:
     global _powers
     if _powers.shape[1] < n:
         steps = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
-        grown = np.repeat(steps, max(n, 1 << 20), axis=1)
+        grown = np.repeat(steps, max(n, 1 << 21), axis=1)
         grown[:, 0] = 1
         _powers = np.multiply.accumulate(grown, axis=1)
     return _powers
@@ -95,7 +95,7 @@ def find_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
-def in_chunks(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
+def in_chunks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
     """Slices of ``texts`` holding about ``size`` bytes or one text, with their first index."""
     _, offsets = text_bytes(texts)
     at = 0

@@ -13,7 +13,7 @@ def packed(ids):
 
 
 def test_bpe_equals_the_library_and_decodes_to_the_text(spark, data_root):
-    encoding = bpe._encodings(bpe.rank_file(), bpe.PATTERN)[0]
+    encoding = bpe.encoding(bpe.rank_file())
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
     rows = queries.bpe_round_trip(spark, f"{data_root}/sf0.001").collect()
     assert len(rows) == len(texts)
@@ -25,7 +25,7 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(spark, data_root):
 
 def test_bpe_of_odd_rows(odd_docs):
     ranks = bpe.rank_file()
-    encoding = bpe._encodings(ranks, bpe.PATTERN)[0]
+    encoding = bpe.encoding(ranks)
     out = bpe.encode(odd_docs, ranks)
     assert sorted(out.columns) == sorted([*odd_docs.columns, "token_ids"])
     rows = out.withColumn("back", bpe.decoded(F.col("token_ids"), ranks)).collect()
@@ -40,13 +40,13 @@ def test_bpe_of_odd_rows(odd_docs):
 def test_long_runs_of_white_space(text):
     ranks = bpe.rank_file()
     ids = bpe.encode_text(text, ranks)
-    assert bpe._encodings(ranks, bpe.PATTERN)[0].decode_bytes(ids.tolist()) == text.encode()
+    assert bpe.encoding(ranks).decode_bytes(ids.tolist()) == text.encode()
 
 
 def test_cutting_long_texts_changes_no_id():
     ranks = bpe.rank_file()
     text = "it's 12 words,  and\n\nmore\u3000  x \xa0 y!? " * 6000 + " " * 6000 + "z"
-    assert bpe.encode_text(text, ranks).tolist() == bpe._encodings(ranks, bpe.PATTERN)[0].encode_ordinary(text)
+    assert bpe.encode_text(text, ranks).tolist() == bpe.encoding(ranks).encode_ordinary(text)
 
 
 def test_token_counts_come_from_the_cache(odd_docs, scratch):
