@@ -48,11 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document, and whether decoding them gives its text again."""
-    ranks = bpe.rank_file()
-    ids = bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks)
-    same = bpe.decoded(F.col("token_ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.withColumn("lossless", same).drop("text")
+    """Byte-level BPE ids of every document."""
+    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.rank_file()).drop("text")
 
 
 STAGES = [
