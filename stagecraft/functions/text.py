@@ -62,7 +62,7 @@ def bracket_date(c: Column | str) -> Column:
 def bracket_timestamp(c: Column | str) -> Column:
     """Timestamp without time zone of a field ``[yyyy-MM-dd HH:mm:ss]``; NULL otherwise."""
     s = strip(c)
-    pat = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\]$"
+    pat = r"^\[[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\]\z"
 
     def part(pos: int, n: int) -> Column:
         return F.substring(s, pos, n).cast("int")

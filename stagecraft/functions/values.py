@@ -18,11 +18,11 @@ MISSING_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_DAY_FIRST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_PERCENT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+_DAY_FIRST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_PERCENT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -72,7 +72,7 @@ def parse_iso_date(c: Column | str) -> Column:
 
 def parse_year(c: Column | str) -> Column:
     """Whole-number year, one trailing ``.0`` allowed, as int; NULL if it does not cast."""
-    s = F.regexp_replace(_col(c), r"\.0$", "")
+    s = F.regexp_replace(_col(c), r"\.0\z", "")
     return F.when(s.rlike(_INTEGER), s.try_cast("int"))
 
 

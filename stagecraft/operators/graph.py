@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.session import checkpoint_dir
+from stagecraft.session import checkpoint_dir, run_dir
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float | None = None,
-             max_iter: int = 400, block: int = 10) -> DataFrame:
+             block: int = 10) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly; returns ``node, rank``.
 
     ``edges`` has ``src, dst, weight``. When dangling nodes jump uniformly, as
@@ -51,7 +51,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     teleport = F.lit((1 - damping) / n)
     y = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     prev, prev_total = None, None
-    for _ in range(0, max_iter, block):
+    while True:  # each block shrinks the error by damping ** block
         for _ in range(block):
             incoming = (links.join(y.select(F.col("node").alias("src"), "rank"), "src")
                         .groupBy(F.col("dst").alias("node"))
@@ -77,9 +77,13 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     its smaller neighbours at the smallest node it sees. Links end up leading
     straight to the smallest node of their component after a number of rounds
     that grows with the logarithm of its size, so long chains are no problem.
-    The rounds go on until no link changes.
+    The rounds go on until no link changes; each one's links are written to the
+    shared checkpoint folder, so a lost executor repeats one round at most.
     """
-    checkpoint_dir(spark)
+    def saved(links: DataFrame) -> DataFrame:
+        folder = run_dir(spark, "links")
+        links.write.parquet(folder)
+        return spark.read.schema(links.schema).parquet(folder)
 
     def pointed(links: DataFrame, lower: DataFrame) -> DataFrame:
         """Both ends of every link ``a, b`` pointed at the smallest neighbour of ``a``."""
@@ -91,8 +95,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     def state(links: DataFrame) -> tuple:
         return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    links = (edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-             .filter("a is not null and b is not null and a != b").distinct().checkpoint())
+    links = saved(edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+                  .filter("a is not null and b is not null and a != b").distinct())
     alone = _nodes(edges).filter("node is not null")
     before, now = None, state(links)
     while now != before:
@@ -100,8 +104,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         low = lowest(both).select("a", F.least("a", "low").alias("low"))
         large = pointed(both.filter("b > a"), low).filter("a != b").distinct()
         small_low = lowest(large)
-        links = (pointed(large, small_low).unionByName(small_low.withColumnRenamed("low", "b"))
-                 .filter("a != b").distinct().checkpoint())
+        links = saved(pointed(large, small_low).unionByName(small_low.withColumnRenamed("low", "b"))
+                      .filter("a != b").distinct())
         before, now = now, state(links)
     return (alone.join(links, F.col("node") == F.col("a"), "left")
             .select("node", F.coalesce("b", "node").alias("component")))

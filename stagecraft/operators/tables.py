@@ -55,12 +55,6 @@ def shape_reason(first_idx: int = 1, second_idx: int = 2) -> Column:
             .when(F.col("__bad_width"), F.lit("bad_width")))
 
 
-def check_width(rows: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those with exactly ``n`` cells and the rest."""
-    ok = F.size("cells") == n
-    return rows.filter(ok), rows.filter(~ok)
-
-
 def forward_fill(df: DataFrame, col: str, by: list[str], order: list[str]) -> DataFrame:
     """Replace ``col`` by its last non-NULL value at or above each row."""
     w = (Window.partitionBy(*by).orderBy(*order)

@@ -115,10 +115,10 @@ def filing_parts(doc_col: str = "doc_id") -> dict:
 
 
 def period_rank(c: str = "period"):
-    """Sortable key of a period ``yyyy-I``/``yyyy-II``: year, then half."""
+    """Sortable key of a period ``yyyy-I``/``yyyy-II``: year, then the number."""
     year = F.regexp_extract(F.col(c), r"^([0-9]{4})", 1).cast("int")
-    half = F.length(F.regexp_extract(F.col(c), r"-([IV]+)$", 1))
-    return year * 10 + half
+    numeral = F.regexp_extract(F.col(c), r"-([IV]+)$", 1)
+    return year * 10 + F.array_position(F.array(*map(F.lit, ("I", "II", "III", "IV"))), numeral)
 
 
 # --- jobs over a dataset folder ---------------------------------------------

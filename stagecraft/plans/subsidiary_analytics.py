@@ -39,7 +39,7 @@ def bands(records: DataFrame) -> DataFrame:
     band = (F.when(p.isNull(), "unknown").when(p == 100, "wholly").when(p > 50, "majority")
             .when(p == 50, "half").otherwise("minority"))
     return records.groupBy("period", band.alias("band")).agg(
-        F.count(F.lit(1)).alias("subsidiaries"), F.avg(p).cast("double").alias("avg_pct"))
+        F.count(F.lit(1)).alias("subsidiaries"), F.avg(p.cast("double")).alias("avg_pct"))
 
 
 def status_counts(records: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def status_counts(records: DataFrame) -> DataFrame:
 def first_per_name(records: DataFrame, by: list[str]) -> DataFrame:
     """One record per ``by`` + name: the one with the smallest ``no`` as a number."""
     named = records.filter(F.col("nama").isNotNull())
-    w = Window.partitionBy(*by, "nama").orderBy(*ops.numeric_order("no"), F.col("table_idx"))
+    w = Window.partitionBy(*by, "nama").orderBy(F.col("no").isNull(), *ops.numeric_order("no"), F.col("table_idx"))
     return named.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
@@ -99,7 +99,7 @@ def activity_totals(staged: DataFrame) -> DataFrame:
     return staged.groupBy(T.remove_spaces("kegiatan_usaha").alias("activity"), "mata_uang").agg(
         F.count(F.lit(1)).alias("subsidiaries"),
         F.coalesce(F.sum(base), F.lit(0)).cast("decimal(38,0)").alias("assets_base"),
-        F.avg("persentase").cast("double").alias("avg_pct"),
+        F.avg(F.col("persentase").cast("double")).alias("avg_pct"),
     )
 
 

@@ -26,11 +26,12 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str = "local[*]", app: str = "stagecraft",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume (UTC session zone, AQE on)."""
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(SESSION_DEFAULTS)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

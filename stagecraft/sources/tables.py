@@ -10,7 +10,6 @@ current staging tables ``tweet_data``, ``warehouse_temperature`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -18,26 +17,5 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one Parquet table, spread over the cores when it arrives in few splits."""
-    return spread(spark, spark.read.parquet(table_path(base_dir, name)), name)
-
-
-def spread(spark: SparkSession, scan: DataFrame, name: str) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    A large table arrives as many files and row groups and is split by the
-    scan itself; a table written as one file with one row group would run all
-    per-row parsing in a single task. Such a scan is redistributed round-robin
-    over every core (a small shuffle, since only small inputs split this way).
-    Spark sorts each input partition before a round-robin split, so a re-run
-    of a lost task sends every row where it went before.
-
-    The redistributed rows are observed (their count is reported as the
-    metric ``rows_read_<name>``). Filters are not pushed below an observation,
-    so the parsing filters of the jobs run after the redistribution on every
-    core instead of in the scan task.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores).observe(f"rows_read_{name}", F.count(F.lit(1)).alias("rows"))
+    """Scan one Parquet table."""
+    return spark.read.parquet(table_path(base_dir, name))
