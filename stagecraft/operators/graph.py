@@ -10,7 +10,7 @@ a few iterations and plans stay small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.session import checkpoint_dir, run_dir
@@ -79,11 +79,15 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     that grows with the logarithm of its size, so long chains are no problem.
     The rounds go on until no link changes; each one's links are written to the
     shared checkpoint folder, so a lost executor repeats one round at most.
+    ``edges`` is evaluated once.
     """
-    def saved(links: DataFrame) -> DataFrame:
-        folder = run_dir(spark, "links")
-        links.write.parquet(folder)
-        return spark.read.schema(links.schema).parquet(folder)
+    def saved(links: DataFrame) -> tuple[DataFrame, dict]:
+        """The distinct links read back, with their number and a checksum taken while writing."""
+        folder, seen = run_dir(spark, "links"), Observation()
+        (links.distinct().observe(seen, F.count(F.lit(1)).alias("n"),
+                                  F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("sum"))
+         .write.parquet(folder))
+        return spark.read.schema(links.schema).parquet(folder), seen.get
 
     def pointed(links: DataFrame, lower: DataFrame) -> DataFrame:
         """Both ends of every link ``a, b`` pointed at the smallest neighbour of ``a``."""
@@ -92,20 +96,17 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     def lowest(links: DataFrame) -> DataFrame:
         return links.groupBy("a").agg(F.min("b").alias("low"))
 
-    def state(links: DataFrame) -> tuple:
-        return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    links = saved(edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-                  .filter("a is not null and b is not null and a != b").distinct())
-    alone = _nodes(edges).filter("node is not null")
-    before, now = None, state(links)
+    given, now = saved(edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+                       .filter("a is not null"))
+    links, before = given.filter("a != b"), None
     while now != before:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = lowest(both).select("a", F.least("a", "low").alias("low"))
-        large = pointed(both.filter("b > a"), low).filter("a != b").distinct()
+        large = pointed(both.filter("b > a"), low).filter("a != b")
         small_low = lowest(large)
-        links = saved(pointed(large, small_low).unionByName(small_low.withColumnRenamed("low", "b"))
-                      .filter("a != b").distinct())
-        before, now = now, state(links)
-    return (alone.join(links, F.col("node") == F.col("a"), "left")
+        before = now
+        links, now = saved(pointed(large, small_low).unionByName(small_low.withColumnRenamed("low", "b"))
+                           .filter("a != b"))
+    nodes = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return (nodes.join(links, F.col("node") == F.col("a"), "left")
             .select("node", F.coalesce("b", "node").alias("component")))

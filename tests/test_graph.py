@@ -43,6 +43,13 @@ def test_components_smallest_member(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x", "p": "p", "q": "p", "r": "p"}
 
 
+def test_components_of_a_long_path(spark):
+    path = spark.range(500).select(((F.col("id") * 37) % 501).alias("src"), ((F.col("id") + 1) * 37 % 501).alias("dst"))
+    other = spark.createDataFrame([(900, 900), (901, None), (None, None)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(spark, path.unionByName(other)).collect()}
+    assert got == dict.fromkeys(range(501), 0) | {900: 900, 901: 901}
+
+
 def test_global_position(spark):
     df = spark.range(0, 1000).withColumn("v", (F.col("id") * 7919) % 1000)
     got = global_position(df, [F.col("v").desc(), F.col("id")], "pos").collect()
