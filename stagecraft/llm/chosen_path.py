@@ -140,10 +140,10 @@ def candidate_links(texts: DataFrame, threshold: float, recall: float) -> DataFr
         shared = placed.join(sizes.filter("n > 1"), "path")
         small = shared.filter(F.col("n") <= BUCKET).select("path", "node").join(texts, "node")
         found.append(small.repartition("path").sortWithinPartitions("path")
-                     .mapInArrow(compare, "src long, dst long").distinct())
+                     .mapInArrow(compare, "src long, dst long"))
         large = shared.filter(F.col("n") > BUCKET)
         if level == DEPTH:
-            found.append(large.select(F.col("node").alias("src"), F.col("low").alias("dst")).distinct())
+            found.append(large.select(F.col("node").alias("src"), F.col("low").alias("dst")))
         else:
             placed = stored(large.select("path", "node").join(texts, "node")
                             .select("path", "node", "tokens").mapInArrow(deeper, "path long, node long"), "paths")
