@@ -17,7 +17,7 @@ from stagecraft.schemas import WAREHOUSE_TEMPERATURE
 from stagecraft.session import run_dir
 from stagecraft.sources.files import write_structured
 from stagecraft.sources.staging import StagingTable
-from stagecraft.sources.tables import read_table
+from stagecraft.sources.tables import read_table, stored
 
 STAGED = ["id", "room_id", "noted_date", "temp", "in_out"]
 RAW_HEADER = ("id", "room_id", "noted_date", "temp", "in_out")
@@ -61,17 +61,17 @@ def write_extracted(cleaned: DataFrame, out: str) -> None:
     write_structured(cleaned, f"{out}/structured/csv", "source_file", RAW_HEADER, STAGED)
 
 
-def stage(spark: SparkSession, table: StagingTable, raw: DataFrame, load_id: str) -> dict:
-    """Merge the typed rows into ``table`` as load ``load_id``."""
-    batch = typed_readings(cleaned_readings(raw)).select(*STAGED)
-    return {"rows_added": table.merge(batch, load_id), "rows_rejected": 0}
+def stage(spark: SparkSession, table: StagingTable, cleaned: DataFrame, load_id: str) -> dict:
+    """Type cleaned rows and merge them into ``table`` as load ``load_id``."""
+    batch = typed_readings(cleaned).select(*STAGED)
+    return {"rows_added": table.merge(batch, load_id, within="noted_date"), "rows_rejected": 0}
 
 
 # --- jobs over a dataset folder ---------------------------------------------
 
 def extract_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean every export row and write one structured CSV per export file."""
-    cleaned = cleaned_readings(read_table(spark, base_dir, "sensor_readings"))
+    cleaned = stored(cleaned_readings(read_table(spark, base_dir, "sensor_readings")), "readings")
     write_extracted(cleaned, run_dir(spark, "extract_readings"))
     return cleaned
 
@@ -79,9 +79,10 @@ def extract_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """``warehouse_temperature`` after an insert-if-absent load of the typed rows."""
     out = run_dir(spark, "stage_readings")
-    table = StagingTable(spark, f"{out}/warehouse/warehouse_temperature", WAREHOUSE_TEMPERATURE)
-    table.seed(read_table(spark, base_dir, "warehouse_temperature").select(*STAGED))
-    stage(spark, table, read_table(spark, base_dir, "sensor_readings"), "load-1")
+    table = StagingTable(spark, f"{out}/warehouse/warehouse_temperature", WAREHOUSE_TEMPERATURE,
+                         read_table(spark, base_dir, "warehouse_temperature"))
+    cleaned = stored(cleaned_readings(read_table(spark, base_dir, "sensor_readings")), "readings")
+    stage(spark, table, cleaned, "load-1")
     return table.read()
 
 

@@ -20,7 +20,7 @@ from stagecraft.schemas import FINANCIAL_STATEMENT, SUBSIDIARY_CELLS, SUBSIDIARY
 from stagecraft.session import run_dir
 from stagecraft.sources.files import write_structured
 from stagecraft.sources.staging import StagingTable
-from stagecraft.sources.tables import read_table
+from stagecraft.sources.tables import read_table, stored
 
 STAGED = [f.name for f in FINANCIAL_STATEMENT.fields]
 TEXT_CELLS = ["nama", "kegiatan_usaha", "lokasi", "status_operasi"]
@@ -54,7 +54,10 @@ def _cells(df: DataFrame) -> DataFrame:
 
 
 def stitched_records(table_rows: DataFrame, skip: int = 1, squash_activity: bool = True) -> DataFrame:
-    """One row per subsidiary as text: ``doc_id, table_idx, no`` and the nine cells."""
+    """One row per subsidiary as text: ``doc_id, table_idx, row_idx, no`` and the nine cells.
+
+    ``row_idx`` is the row's place in table 2, and null for stitched rows of table 1.
+    """
     shaped = prepared_rows(table_rows)
     accepted = shaped.filter(ops.shape_reason().isNull())
     cells = _cells(ops.select_tables(accepted, [1, 2]))
@@ -69,10 +72,10 @@ def stitched_records(table_rows: DataFrame, skip: int = 1, squash_activity: bool
         first = first.withColumn("kegiatan_usaha", T.remove_spaces("kegiatan_usaha"))
     first = ops.skip_first(first, ["doc_id"], ops.numeric_order("no"), skip)
 
-    second = cells.filter(F.col("table_idx") == 2).drop("row_idx")
+    second = cells.filter(F.col("table_idx") == 2)
     records = ops.append_tables(first, second)
     return records.select(
-        "doc_id", "table_idx", "no",
+        "doc_id", "table_idx", "row_idx", "no",
         *[T.clean_text(c).alias(c) if c in TEXT_CELLS
           else T.strip_thousands(c).alias(c) if c == "jumlah_aset"
           else F.col(c)
@@ -128,24 +131,26 @@ def extract_subsidiaries(spark: SparkSession, base_dir: str) -> DataFrame:
     structured CSV per document; returns the stitched records."""
     rows = read_table(spark, base_dir, "pdf_table_rows")
     out = run_dir(spark, "extract_subsidiaries")
-    write_extracted(spark, rows, out)
-    return stitched_records(rows)
+    records = stored(stitched_records(rows), "records")
+    write_extracted(records, rows, out)
+    return records.drop("row_idx")
 
 
-def write_extracted(spark: SparkSession, rows: DataFrame, out: str) -> None:
-    """Structured CSVs under ``out/structured/pdf`` and rejects under ``out/quarantine``."""
-    records = stitched_records(rows).withColumn("file", T.output_name("doc_id"))
-    records = records.withColumn("__t", F.col("table_idx")).withColumn(
-        "__n", F.col("no").try_cast("double"))
-    write_structured(records, f"{out}/structured/pdf", "file", SUBSIDIARY_HEADER,
-                     STAGED, order=["__t", "__n", "no"])
+def write_extracted(records: DataFrame, rows: DataFrame, out: str) -> None:
+    """Structured CSVs under ``out/structured/pdf`` and rejects under ``out/quarantine``.
+
+    A CSV holds the stitched records of table 1 by number, then table 2 as it stands.
+    """
+    numbered = records.withColumns({"file": T.output_name("doc_id"), "__n": F.col("no").try_cast("double")})
+    write_structured(numbered, f"{out}/structured/pdf", "file", SUBSIDIARY_HEADER,
+                     STAGED, order=["table_idx", "row_idx", "__n", "no"])
     document_rejects(rows).write.mode("overwrite").parquet(f"{out}/quarantine/documents")
 
 
-def stage(spark: SparkSession, table: StagingTable, rows: DataFrame, load_id: str,
+def stage(spark: SparkSession, table: StagingTable, records: DataFrame, load_id: str,
           quarantine: str, nulls_distinct: bool = False) -> dict:
-    """Merge typed records into ``table`` as load ``load_id``; rejects go to ``quarantine``."""
-    typed = typed_records(stitched_records(rows))
+    """Type stitched records and merge them into ``table`` as load ``load_id``; rejects go to ``quarantine``."""
+    typed = typed_records(records)
     rejects = typed.filter(F.col("reject_reason").isNotNull())
     rejects.write.mode("overwrite").parquet(quarantine)
     rejected = spark.read.parquet(quarantine).count()
@@ -156,10 +161,10 @@ def stage(spark: SparkSession, table: StagingTable, rows: DataFrame, load_id: st
 
 def _stage_job(spark: SparkSession, base_dir: str, nulls_distinct: bool) -> DataFrame:
     out = run_dir(spark, "stage_subsidiaries")
-    table = StagingTable(spark, f"{out}/warehouse/financial_statement", FINANCIAL_STATEMENT)
-    table.seed(read_table(spark, base_dir, "financial_statement").select(*STAGED))
-    rows = read_table(spark, base_dir, "pdf_table_rows")
-    stage(spark, table, rows, "load-1", f"{out}/quarantine/financial_statement",
+    table = StagingTable(spark, f"{out}/warehouse/financial_statement", FINANCIAL_STATEMENT,
+                         read_table(spark, base_dir, "financial_statement"))
+    records = stored(stitched_records(read_table(spark, base_dir, "pdf_table_rows")), "records")
+    stage(spark, table, records, "load-1", f"{out}/quarantine/financial_statement",
           nulls_distinct=nulls_distinct)
     return table.read()
 
@@ -182,5 +187,4 @@ def document_shape_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document and table: page, rows, cell-count range, numbered rows, table count."""
     rows = read_table(spark, base_dir, "pdf_table_rows")
-    rows = ops.first_copy(ops.by_document(rows), ["doc_id", "table_idx", "row_idx"])
-    return ops.profile_tables(rows)
+    return ops.profile_tables(ops.first_copy(rows, ["doc_id", "table_idx", "row_idx"]))

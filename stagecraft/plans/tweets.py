@@ -21,7 +21,7 @@ from stagecraft.schemas import TWEET_DATA, TWEET_HEADER
 from stagecraft.session import run_dir
 from stagecraft.sources.files import write_structured
 from stagecraft.sources.staging import StagingTable
-from stagecraft.sources.tables import read_table
+from stagecraft.sources.tables import read_table, stored
 
 STAGED = ["date", "username", "tweet"]
 
@@ -91,14 +91,14 @@ def write_extracted(tweets: DataFrame, out: str) -> None:
                      f"{out}/structured/txt", "file", TWEET_HEADER, STAGED, order=["line_no"])
 
 
-def stage(spark: SparkSession, table: StagingTable, lines: DataFrame, load_id: str,
+def stage(spark: SparkSession, table: StagingTable, tweets: DataFrame, load_id: str,
           quarantine: str) -> dict:
-    """Quarantine invalid dates and merge the rest into ``table`` as load ``load_id``."""
-    tweets = tweets_from_lines(lines)
+    """Quarantine extracted tweets with invalid dates and merge the rest into ``table``
+    as load ``load_id``."""
     rejected_tweets(tweets).write.mode("overwrite").parquet(quarantine)
     rejected = spark.read.parquet(quarantine).count()
     batch = typed_tweets(tweets).filter(F.col("date").isNotNull()).select(*STAGED)
-    added = table.merge(batch, load_id)
+    added = table.merge(batch, load_id, within="date")
     return {"rows_added": added, "rows_rejected": rejected}
 
 
@@ -106,8 +106,7 @@ def stage(spark: SparkSession, table: StagingTable, lines: DataFrame, load_id: s
 
 def extract_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse every log line and write one structured CSV per log file."""
-    lines = read_table(spark, base_dir, "tweet_lines")
-    tweets = tweets_from_lines(lines)
+    tweets = stored(tweets_from_lines(read_table(spark, base_dir, "tweet_lines")), "tweets")
     write_extracted(tweets, run_dir(spark, "extract_tweets"))
     return tweets
 
@@ -115,10 +114,10 @@ def extract_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """``tweet_data`` after an insert-if-absent load of the extracted tweets."""
     out = run_dir(spark, "stage_tweets")
-    table = StagingTable(spark, f"{out}/warehouse/tweet_data", TWEET_DATA)
-    table.seed(read_table(spark, base_dir, "tweet_data").select(*STAGED))
-    stage(spark, table, read_table(spark, base_dir, "tweet_lines"), "load-1",
-          f"{out}/quarantine/tweet_data")
+    table = StagingTable(spark, f"{out}/warehouse/tweet_data", TWEET_DATA,
+                         read_table(spark, base_dir, "tweet_data"))
+    tweets = stored(tweets_from_lines(read_table(spark, base_dir, "tweet_lines")), "tweets")
+    stage(spark, table, tweets, "load-1", f"{out}/quarantine/tweet_data")
     return table.read()
 
 

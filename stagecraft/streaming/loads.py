@@ -36,7 +36,7 @@ def stage_tweet_stream(lines: DataFrame, table: StagingTable, checkpoint: str, q
         tweets = TW.tweets_from_lines(batch)
         TW.rejected_tweets(tweets).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         valid = TW.typed_tweets(tweets).filter(F.col("date").isNotNull()).select(*TW.STAGED)
-        table.merge(valid, f"{name}-{batch_id}")
+        table.merge(valid, f"{name}-{batch_id}", within="date")
 
     return _start(lines, handle, checkpoint, name, available_now)
 
@@ -48,6 +48,6 @@ def stage_reading_stream(raw: DataFrame, table: StagingTable, checkpoint: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = R.typed_readings(R.cleaned_readings(batch)).select(*R.STAGED)
-        table.merge(typed, f"{name}-{batch_id}")
+        table.merge(typed, f"{name}-{batch_id}", within="noted_date")
 
     return _start(raw, handle, checkpoint, name, available_now)

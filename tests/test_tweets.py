@@ -46,9 +46,9 @@ def test_quarantine_reasons(spark):
 
 def test_stage_merges_distinct_valid_rows_and_is_idempotent(spark, scratch):
     table = StagingTable(spark, f"{scratch}/tweet_data", TWEET_DATA)
-    first = TW.stage(spark, table, lines_df(spark), "load-1", f"{scratch}/q1")
+    first = TW.stage(spark, table, TW.tweets_from_lines(lines_df(spark)), "load-1", f"{scratch}/q1")
     assert first == {"rows_added": 4, "rows_rejected": 1}
-    again = TW.stage(spark, table, lines_df(spark), "load-2", f"{scratch}/q2")
+    again = TW.stage(spark, table, TW.tweets_from_lines(lines_df(spark)), "load-2", f"{scratch}/q2")
     assert again["rows_added"] == 0
     rows = table.read().collect()
     assert len(rows) == 4
