@@ -6,6 +6,8 @@ typing error. From it, subsets are drawn at random. A text's distinct terms
 that lie in a subset are sorted and hashed; the fingerprint lists one hash per
 subset. Dense subsets agree only for nearly equal texts, sparse ones also for
 texts that share a part, so the share of agreeing hashes grows with likeness.
+A subset can show a shared part if it holds about one of the terms in which
+two texts differ, so short texts need dense subsets and long texts sparse ones.
 """
 
 from __future__ import annotations
@@ -22,8 +24,9 @@ from pyspark.sql.functions import arrow_udf
 from stagecraft.llm.columns import col
 from stagecraft.llm.words import Words, find_words, in_chunks, mix, segments
 
-#: Subsets by the share of the lexicon they hold: the whole once, the others several times.
-SHARES = (1.0,) + (1 / 8,) * 3 + (1 / 64,) * 12 + (1 / 256,) * 16
+#: Subsets by the share of the lexicon they hold: the whole once, then 16 of each quarter of the
+#: share before. The sparsest hold about one term of a text with 262,144 terms of the lexicon.
+SHARES = (1.0, *(4.0 ** -k for k in range(1, 10) for _ in range(16)))
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +62,13 @@ def lexicon(docs: DataFrame, text: str = "text", most: float = 0.05, least: floa
 def _members(lexicon: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lexicon, and the subsets of each of its terms as a flat list with starts."""
     terms = np.frombuffer(lexicon, np.uint64)
-    within = np.stack([(mix(terms ^ mix(np.full(1, k + 1, np.uint64))) >> np.uint64(11))
-                       < np.uint64(int(share * (1 << 53))) for k, share in enumerate(SHARES)], axis=1)
+    within = np.empty((len(terms), len(SHARES)), bool)
+    for k, share in enumerate(SHARES):
+        within[:, k] = ((mix(terms ^ mix(np.full(1, k + 1, np.uint64))) >> np.uint64(11))
+                        < np.uint64(int(share * (1 << 53))))
     starts = np.concatenate([[0], np.cumsum(within.sum(axis=1))])
-    return terms, np.nonzero(within)[1], starts
+    subsets = [np.nonzero(within[i:i + 4096])[1].astype(np.uint8) for i in range(0, len(terms), 4096)]
+    return terms, np.concatenate([np.zeros(0, np.uint8), *subsets]), starts
 
 
 def fingerprints(texts: pa.Array, lexicon: bytes) -> list[str]:
@@ -74,7 +80,7 @@ def fingerprints(texts: pa.Array, lexicon: bytes) -> list[str]:
     out = np.zeros((len(texts), len(SHARES)), np.uint64)
     n = np.diff(starts)[at[known]] if known.any() else np.zeros(0, np.int64)
     where = np.repeat(starts[at[known]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-    np.add.at(out, (np.repeat(text[known], n), subsets[where]), mix(np.repeat(term[known], n)))
+    np.add.at(out, (np.repeat(text[known], n), subsets[where]), np.repeat(mix(term[known]), n))
     # A text without a term of the lexicon is known by all its terms instead.
     bare = np.bincount(text[known], minlength=len(texts)) == 0
     sums = np.zeros(len(texts), np.uint64)
@@ -96,13 +102,12 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """The share of subsets with equal hashes, among those in which either text has a term."""
-    def part(x: Column, k: int) -> Column:
-        return F.substring(x, 8 * k + 1, 8)
-
-    none = F.lit("0" * 8)
-    used = [F.when((part(a, k) != none) | (part(b, k) != none), 1).otherwise(0)
-            for k in range(len(SHARES))]
-    same = [F.when((part(a, k) == part(b, k)) & (part(a, k) != none), 1).otherwise(0)
-            for k in range(len(SHARES))]
-    return F.when(a == b, F.lit(1.0)).otherwise(
-        sum(same[1:], same[0]) / F.greatest(sum(used[1:], used[0]), F.lit(1)))
+    none = F.lit(b"0" * 8)
+
+    def part(x: Column, k: Column) -> Column:
+        return F.substring(x.cast("binary"), 8 * k + 1, 8)  # of bytes, so it need not count characters
+
+    subsets = F.sequence(F.lit(0), F.lit(len(SHARES) - 1))
+    used = F.filter(subsets, lambda k: (part(a, k) != none) | (part(b, k) != none))
+    same = F.filter(subsets, lambda k: (part(a, k) == part(b, k)) & (part(a, k) != none))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.size(same) / F.greatest(F.size(used), F.lit(1)))

@@ -3,10 +3,12 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stagecraft.llm import chosen_path, imatch, licenses, line_runs, quality, queries
+from stagecraft.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -177,6 +179,24 @@ def test_fingerprints_follow_likeness(spark, documents, odd_docs):
     assert imatch.lexicon(odd_docs.limit(0)) == b""
 
 
+def test_half_replaced_copies_are_told_from_other_texts_at_any_length(spark):
+    rng = random.Random(11)
+    known = [f"w{i}" for i in range(200_000)]
+    terms = np.sort(find_words(pa.array([" ".join(known)])).hashes).tobytes()
+    rows = []
+    for length, n in ((10, 60), (40, 60), (300, 60), (3000, 40), (20_000, 20)):
+        for _ in range(n):
+            words = rng.sample(known, 2 * length)
+            text, other = words[:length], words[length:]
+            texts = (text, text[:length // 2] + other[:length // 2], other)
+            rows.append((length, *imatch.fingerprints(pa.array([" ".join(t) for t in texts]), terms)))
+    prints = spark.createDataFrame(rows, "length int, text string, edited string, other string")
+    likeness = [imatch.likeness(F.col("text"), F.col(c)) for c in ("edited", "other")]
+    found = prints.select("length", (likeness[0] > likeness[1]).cast("int").alias("told")).groupBy("length").avg("told")
+    told = {r[0]: r[1] for r in found.collect()}
+    assert len(told) == 5 and min(told.values()) >= 0.9, told
+
+
 def test_license_copies_are_found_and_aligned():
     apache, mit = licenses.TEMPLATES["Apache-2.0"], licenses.TEMPLATES["MIT permission"]
     changed = mit.replace("Software", "SOFTWARE").replace(", free of charge", "\n * free of any charge")
