@@ -22,12 +22,29 @@ from pyspark.sql.functions import arrow_udf
 from stagecraft.llm.columns import col, with_fields
 from stagecraft.llm.words import byte_classes, find_words, in_chunks, segments
 
-#: Notices and license texts as their publishers word them.
+_GNU_HEADER = (
+    "This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+    "{kind} License as published by the Free Software Foundation, either version {version} of the License")
+_GNU_TITLE = (
+    "GNU {kind} License Version {version} Free Software Foundation, Inc. Everyone is permitted to copy and "
+    "distribute verbatim copies of this license document, but changing it is not allowed.")
+_BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "that the following conditions are met: Redistributions of source code must retain the above copyright "
+    "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.")
+
+#: Short notices, the headers that publishers ask for in each file, whole short licenses, and the
+#: titles and first sentences by which long licenses are known.
 TEMPLATES = {
+    "All rights reserved": "All rights reserved",
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "MIT": "Released under the MIT License",
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    **{f"CC-{kind}-4.0": f"Licensed under CC {kind} 4.0"
+       for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
     "MIT permission": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files, to deal in the Software without restriction, including "
@@ -35,7 +52,46 @@ TEMPLATES = {
         "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to "
         "do so, subject to the following conditions: The above copyright notice and this permission "
         "notice shall be included in all copies or substantial portions of the Software."),
+    "Apache-2.0 header": (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0"),
+    "Apache-2.0 text": (
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    "BSD-2-Clause": _BSD_CONDITIONS,
+    "BSD-3-Clause": _BSD_CONDITIONS + (
+        " Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software without specific prior written permission."),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+        "copies."),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
+        "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "MPL-2.0 text": (
+        "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal "
+        "entity that creates, contributes to the creation of, or owns Covered Software."),
+    **{f"{name}-{version} header": _GNU_HEADER.format(what=what, kind=kind, version=version.removesuffix(".0"))
+       for name, version, what, kind in (
+           ("GPL", "1.0", "program", "General Public"), ("GPL", "2.0", "program", "General Public"),
+           ("LGPL", "2.0", "library", "Library General Public"), ("GPL", "3.0", "program", "General Public"),
+           ("LGPL", "2.1", "library", "Lesser General Public"), ("LGPL", "3.0", "library", "Lesser General Public"),
+           ("AGPL", "3.0", "program", "Affero General Public"))},
+    **{f"{name} text": _GNU_TITLE.format(kind=kind, version=version) for name, kind, version in (
+        ("GPL-1.0", "General Public", "1, February 1989 Copyright (C) 1989"),
+        ("LGPL-2.0", "Library General Public", "2, June 1991 Copyright (C) 1991"),
+        ("GPL-2.0", "General Public", "2, June 1991 Copyright (C) 1989, 1991"),
+        ("GPL-3.0", "General Public", "3, 29 June 2007 Copyright (C) 2007"),
+        ("LGPL-2.1", "Lesser General Public", "2.1, February 1999 Copyright (C) 1991, 1999"),
+        ("LGPL-3.0", "Lesser General Public", "3, 29 June 2007 Copyright (C) 2007"),
+        ("AGPL-3.0", "Affero General Public", "3, 19 November 2007 Copyright (C) 2007"),
+        ("GFDL-1.2", "Free Documentation", "1.2, November 2002 Copyright (C) 2000, 2001, 2002"),
+        ("GFDL-1.3", "Free Documentation", "1.3, 3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008"))},
 }
+#: Words that any English text is full of; they don't hint at a license.
+_COMMON = "a all and any are as at be by for from if in is it not of on one or that the this to was with you"
 #: Words are runs of letters and digits, without regard to the case of A to Z.
 _WORDS = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()), lower=True)
 
@@ -85,28 +141,55 @@ def _places(hits: np.ndarray, text: np.ndarray, need: int, width: int) -> np.nda
     return np.flatnonzero((hits[last] - hits[first] < width) & (text[hits[last]] == text[hits[first]]))
 
 
+def _best(found: list[dict]) -> list[dict]:
+    """Without findings that share over half their words with one that matches more words, in text order."""
+    out = []
+    for f in sorted(found, key=lambda f: (-f["matched"], -f["coverage"], f["license"])):
+        def shared(g: dict) -> int:
+            return min(f["last_word"], g["last_word"]) - max(f["first_word"], g["first_word"]) + 1
+
+        if all(2 * shared(g) <= f["last_word"] - f["first_word"] + 1 for g in out):
+            out.append(f)
+    return [{k: v for k, v in f.items() if k != "matched"}
+            for f in sorted(out, key=lambda f: (f["first_word"], f["license"]))]
+
+
 def found_licenses(texts: pa.Array, templates: dict[str, str], coverage: float) -> list[list[dict]]:
     """For every text the templates found, with their coverage and their first and last word."""
     words = find_words(texts, _WORDS)
     text, out = segments(words.first), [[] for _ in range(len(texts))]
-    for name, template in templates.items():
-        wanted = find_words(pa.array([template]), _WORDS).hashes
+    common = find_words(pa.array([_COMMON]), _WORDS).hashes
+    all_wanted = {name: find_words(pa.array([t]), _WORDS).hashes for name, t in templates.items()}
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *all_wanted.values()]))
+    at = np.minimum(np.searchsorted(known, words.hashes), max(len(known) - 1, 0))
+    somewhere = np.flatnonzero(known[at] == words.hashes) if len(known) else at[:0]
+    code = at[somewhere]
+    for name, wanted in all_wanted.items():
         need, slack = math.ceil(coverage * len(wanted)), len(wanted) // 4 + 1
-        sorted_words = np.sort(wanted)
-        at = np.minimum(np.searchsorted(sorted_words, words.hashes), len(wanted) - 1)
-        hits = np.flatnonzero(sorted_words[at] == words.hashes)
+        hits = somewhere[np.isin(known, wanted)[code]]
+        places = _places(hits, text, need, 2 * len(wanted))
+        # At most len(wanted) - need words are missing, so most of the telling ones are there.
+        telling = wanted[~np.isin(wanted, common)]
+        told = somewhere[np.isin(known, telling)[code]]
+        near = np.searchsorted(told, hits[places] + 2 * len(wanted)) - np.searchsorted(told, hits[places])
+        places = places[near >= len(telling) - (len(wanted) - need)]
         done = 0
-        for k in _places(hits, text, need, 2 * len(wanted)):
+        for k in places:
             doc = text[hits[k]]
             lo = max(hits[k] - slack, words.first[doc], done)
             hi = min(hits[k + need - 1] + slack + 1, words.first[doc + 1])
-            pairs = align(words.hashes[lo:hi].tolist(), wanted.tolist())
+            pairs, longer = [], align(words.hashes[lo:hi].tolist(), wanted.tolist())
+            while len(longer) > len(pairs):
+                pairs = longer
+                if need <= len(pairs) < len(wanted):  # the copy may go on behind this place
+                    hi = min(lo + pairs[-1][0] + len(wanted) - pairs[-1][1] + slack, words.first[doc + 1])
+                    longer = align(words.hashes[lo:hi].tolist(), wanted.tolist())
             if len(pairs) >= need and hits[k] >= done:
                 done = lo + pairs[-1][0] + 1
-                out[doc].append({"license": name, "coverage": len(pairs) / len(wanted),
+                out[doc].append({"license": name, "coverage": len(pairs) / len(wanted), "matched": len(pairs),
                                  "first_word": int(lo + pairs[0][0] - words.first[doc]),
                                  "last_word": int(done - 1 - words.first[doc])})
-    return [sorted(x, key=lambda f: (f["first_word"], f["license"])) for x in out]
+    return [_best(x) for x in out]
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.85,
@@ -115,7 +198,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
 
     A copy covers at least the share ``coverage`` of a template's words, and
     these lie within twice the template's length. Null and empty texts hold
-    none. Copies of one template do not overlap; of different ones they may.
+    none. Where templates resemble each other, such as two versions of a notice,
+    the one that matches the most words counts.
     """
     chosen = TEMPLATES if templates is None else templates
     kind = "array<struct<license: string, coverage: double, first_word: int, last_word: int>>"

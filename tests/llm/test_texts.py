@@ -207,6 +207,39 @@ def test_license_copies_are_found_and_aligned():
     assert 0.95 < found[1][0]["coverage"] <= 1
 
 
+def test_common_licenses_are_told_apart():
+    gnu = ("# This {} is free software; you can redistribute it and/or\n# modify it under the terms of the GNU {} "
+           "License\n# as published by the Free Software Foundation; either version {}\n# of the License, or (at "
+           "your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met:\n 1. Redistributions of source code must retain the above "
+           "copyright notice, this list of conditions and the following disclaimer.\n 2. Redistributions in binary "
+           "form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+           "in the documentation and/or other materials provided with the distribution.\n")
+    texts = {
+        "GPL-2.0 header": gnu.format("program", "General Public", 2),
+        "GPL-3.0 header": gnu.format("program", "General Public", 3),
+        "LGPL-2.1 header": gnu.format("library", "Lesser General Public", 2.1),
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + " 3. Neither the name of the University nor the names of its contributors may be used "
+                              "to endorse or promote products derived from this software without specific prior "
+                              "written permission.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If "
+                          "a copy of the MPL was not distributed with this\n * file, You can obtain one at "
+                          "https://mozilla.org/MPL/2.0/.",
+        "GPL-3.0 text": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software "
+                        "Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim "
+                        "copies of this license document, but changing it is not allowed.\n\nPreamble",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+        "All rights reserved": "(c) The Authors. All rights reserved.",
+    }
+    before = "You may read this in any of the forms that the program or the library is distributed in. "
+    found = licenses.found_licenses(pa.array([before + t for t in texts.values()]), licenses.TEMPLATES, 0.85)
+    assert [[f["license"] for f in x] for x in found] == [[name] for name in texts]
+
+
 def test_alignment_is_increasing_and_anchored():
     pairs = licenses.align(list("xabcdyze"), list("abqcdze"))
     assert pairs == sorted(pairs) and {(1, 0), (2, 1), (3, 3), (4, 4), (6, 5), (7, 6)} == set(pairs)
