@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagecraft.llm import (bpe, chosen_path, hosts, licenses, line_runs, mixing, quality, token_counts,
-                            token_files)
+from stagecraft.llm import (bpe, chosen_path, hosts, licenses, line_runs, mixing, packing, quality,
+                            token_alignment, token_counts, token_files)
 from stagecraft.llm.columns import stored
 from stagecraft.session import run_dir
 from stagecraft.sources.tables import table_path
@@ -95,3 +95,20 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.accepted(docs, cutoffs, "lang").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed().alias("base_failed"), (~base_failed() & F.col("accepted")).alias("kept"))
+
+
+def token_meetings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary meet in every document, and how usual that is."""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_tokenizers(docs, bpe.rank_file("byte_bpe_50k.tiktoken"), token_counts.model_file())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          digest.alias("groups_sha256"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str, capacity: int = 1024) -> DataFrame:
+    """Where every piece of every document lies when all are packed into few training sequences."""
+    pieces = packing.token_pieces(_table(spark, base_dir, "documents").select("doc_id", "text"),
+                                  bpe.rank_file("byte_bpe_50k.tiktoken"), 2, capacity, {"<|endoftext|>": 50256})
+    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack(digests, capacity)
