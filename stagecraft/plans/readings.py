@@ -56,9 +56,9 @@ def readings(raw: DataFrame) -> DataFrame:
             .select(*STAGED).dropDuplicates(STAGED))
 
 
-def write_extracted(cleaned: DataFrame, out: str) -> None:
-    """One headed CSV per export file under its own name."""
-    write_structured(cleaned, f"{out}/structured/csv", "source_file", RAW_HEADER, STAGED)
+def write_extracted(cleaned: DataFrame, out: str, files: DataFrame | None = None) -> None:
+    """One headed CSV per export file under its own name; ``files`` may name some without rows."""
+    write_structured(cleaned, f"{out}/structured/csv", "source_file", RAW_HEADER, STAGED, files=files)
 
 
 def stage(spark: SparkSession, table: StagingTable, cleaned: DataFrame, load_id: str) -> dict:

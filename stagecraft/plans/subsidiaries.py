@@ -136,15 +136,20 @@ def extract_subsidiaries(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.drop("row_idx")
 
 
-def write_extracted(records: DataFrame, rows: DataFrame, out: str) -> None:
+def write_extracted(records: DataFrame, rows: DataFrame, out: str, files: DataFrame | None = None) -> None:
     """Structured CSVs under ``out/structured/pdf`` and rejects under ``out/quarantine``.
 
     A CSV holds the stitched records of table 1 by number, then table 2 as it stands.
+    ``files`` may name documents without rows; rejected documents get no CSV.
     """
+    rejects = f"{out}/quarantine/documents"
+    document_rejects(rows).write.mode("overwrite").parquet(rejects)
+    if files is not None:
+        rejected = records.sparkSession.read.parquet(rejects).select(F.col("doc_id").alias(files.columns[0]))
+        files = files.join(rejected, files.columns[0], "left_anti").select(T.output_name(files.columns[0]))
     numbered = records.withColumns({"file": T.output_name("doc_id"), "__n": F.col("no").try_cast("double")})
     write_structured(numbered, f"{out}/structured/pdf", "file", SUBSIDIARY_HEADER,
-                     STAGED, order=["table_idx", "row_idx", "__n", "no"])
-    document_rejects(rows).write.mode("overwrite").parquet(f"{out}/quarantine/documents")
+                     STAGED, order=["table_idx", "row_idx", "__n", "no"], files=files)
 
 
 def stage(spark: SparkSession, table: StagingTable, records: DataFrame, load_id: str,

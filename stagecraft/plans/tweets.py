@@ -85,10 +85,11 @@ def rejected_tweets(tweets: DataFrame) -> DataFrame:
                     F.lit("invalid_date").alias("reason")))
 
 
-def write_extracted(tweets: DataFrame, out: str) -> None:
-    """One headed CSV (Date, Username, Tweet) per log file, padding kept."""
+def write_extracted(tweets: DataFrame, out: str, files: DataFrame) -> None:
+    """One headed CSV (Date, Username, Tweet) per log file in ``files``, padding kept."""
     write_structured(tweets.withColumn("file", T.output_name("source_file")),
-                     f"{out}/structured/txt", "file", TWEET_HEADER, STAGED, order=["line_no"])
+                     f"{out}/structured/txt", "file", TWEET_HEADER, STAGED, order=["line_no"],
+                     files=files.select(T.output_name(files.columns[0])))
 
 
 def stage(spark: SparkSession, table: StagingTable, tweets: DataFrame, load_id: str,
@@ -106,8 +107,9 @@ def stage(spark: SparkSession, table: StagingTable, tweets: DataFrame, load_id:
 
 def extract_tweets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse every log line and write one structured CSV per log file."""
-    tweets = stored(tweets_from_lines(read_table(spark, base_dir, "tweet_lines")), "tweets")
-    write_extracted(tweets, run_dir(spark, "extract_tweets"))
+    lines = read_table(spark, base_dir, "tweet_lines")
+    tweets = stored(tweets_from_lines(lines), "tweets")
+    write_extracted(tweets, run_dir(spark, "extract_tweets"), lines.select("source_file"))
     return tweets
 
 
