@@ -18,7 +18,7 @@ MISSING_TOKENS = (
     "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-_DAY_FIRST = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+_DAY_FIRST = r"(?s)^(?:([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})|.*)\z"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INTEGER = r"^-?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -46,16 +46,8 @@ def parse_day_first(c: Column | str) -> Column:
     Day, month, hour and minute take one or two digits, the year four.
     Seconds, other layouts, padding and impossible dates give NULL.
     """
-    c = _col(c)
-    parts = F.split(c, "[- :]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
-
-    return F.when(
-        c.rlike(_DAY_FIRST),
-        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0)),
-    )
+    # One pass puts the year first; any other text becomes one that is no timestamp.
+    return F.regexp_replace(_col(c), _DAY_FIRST, "$3-$2-$1 $4:$5").try_cast("timestamp_ntz")
 
 
 def parse_temperature(c: Column | str) -> Column:

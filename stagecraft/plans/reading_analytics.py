@@ -5,17 +5,18 @@ stage, with a timestamp and a temperature. Groupings are hash aggregations
 with map-side partial aggregation, so a room holding a large share of all
 readings (a loading dock) is pre-aggregated in every task before the shuffle.
 Per-room orderings (gaps, rolling means) first collapse readings to one row per
-room and minute; timestamps carry minute precision, so a room has at most one
-row per minute of the covered period however many readings arrive.
+room and minute, and are then made day by day, so no task orders the whole
+history of a room.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.functions import time as TM
 from stagecraft.functions import values as V
+from stagecraft.operators.blocks import with_next
 from stagecraft.plans import readings as R
 from stagecraft.sources.tables import read_table
 
@@ -112,45 +113,44 @@ def latest_per_room(readings: DataFrame) -> DataFrame:
 
 def reading_gaps(readings: DataFrame, hours: float = 2.0) -> DataFrame:
     """Consecutive distinct reading times of a room more than ``hours`` apart."""
-    times = readings.filter(F.col("room_id").isNotNull()).select("room_id", "noted_date").distinct()
-    w = Window.partitionBy("room_id").orderBy("noted_date")
-    prev = times.withColumn("gap_start", F.lag("noted_date").over(w))
-    secs = TM.epoch_seconds("noted_date") - TM.epoch_seconds("gap_start")
-    return (prev.filter(F.col("gap_start").isNotNull() & (secs > hours * 3600))
-            .select("room_id", "gap_start", F.col("noted_date").alias("gap_end"),
-                    F.floor(secs / 60).cast("long").alias("gap_minutes")))
-
-
-def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
-    """For each reading, count and mean temp of its room over (t - hours, t].
-
-    Readings are summed per room and minute (timestamps carry minute
-    precision, so a room has at most one bucket per minute however many
-    readings arrive). One ordered pass over a room's buckets gives running
-    totals; a second window over the same partitioning and order takes the
-    running total at the last bucket at least ``hours`` earlier (a frame that
-    only grows, so the pass stays linear), and each window sum is the
-    difference of the two. The result joins back on room and minute.
+    times = (readings.filter(F.col("room_id").isNotNull())
+             .select("room_id", F.col("noted_date").alias("gap_start")).distinct())
+    paired = with_next(times, ["room_id"], "gap_start", F.to_date("gap_start")).withColumn("gap_end", F.col("next.gap_start"))
+    secs = TM.epoch_seconds("gap_end") - TM.epoch_seconds("gap_start")
+    return (paired.filter(secs > hours * 3600)
+            .select("room_id", "gap_start", "gap_end", F.floor(secs / 60).cast("long").alias("gap_minutes")))
+
+
+def rolling_day_mean(readings: DataFrame) -> DataFrame:
+    """For each reading, count and mean temp of its room over the 24 hours up to it.
+
+    Readings are summed per room and minute. The last 24 hours at a minute are
+    its own day so far and, of the day before, what came later than this time
+    of day. So each minute's sum takes part in its own day and in the next, and
+    one task orders two days of a room at most. Both uses of the readings
+    start from the same shuffled rows.
     """
-    span = hours * 60
-    minute = (TM.epoch_seconds("noted_date") / 60).cast("long")
-    per_minute = (readings.withColumn("minute", minute)
-                  .groupBy("room_id", "minute")
+    second = TM.epoch_seconds("noted_date")
+    per_minute = (readings.groupBy("room_id", F.floor(second / 60).alias("minute"))
                   .agg(F.sum("temp").alias("s"), F.count(F.lit(1)).alias("n")))
-    ordered = Window.partitionBy("room_id").orderBy("minute")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = ordered.rangeBetween(Window.unboundedPreceding, -span)
-    totals = (per_minute.withColumn("cum_s", F.sum("s").over(running))
-              .withColumn("cum_n", F.sum("n").over(running)))
-    rolled = (totals.withColumn("b_s", F.coalesce(F.last("cum_s").over(before), F.lit(0.0)))
-              .withColumn("b_n", F.coalesce(F.last("cum_n").over(before), F.lit(0)))
-              .select(F.col("room_id").alias("r_room"), F.col("minute").alias("r_minute"),
-                      ((F.col("cum_s") - F.col("b_s")) / (F.col("cum_n") - F.col("b_n"))).alias("rolling_avg"),
-                      (F.col("cum_n") - F.col("b_n")).alias("rolling_n")))
-    joined = readings.withColumn("minute", minute).join(
-        rolled, F.col("room_id").eqNullSafe(F.col("r_room")) & (F.col("minute") == F.col("r_minute")))
-    return joined.select("id", "room_id", "noted_date", "temp", "in_out", "rolling_avg",
-                         F.col("rolling_n").cast("long").alias("rolling_n"))
+    twice = per_minute.select("room_id", "s", "n", F.floor(F.col("minute") / 1440).alias("of"),
+                              (F.col("minute") % 1440).alias("time"),
+                              F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+    placed = twice.withColumn("day", F.col("of") + F.col("later"))
+    whole = Window.partitionBy("room_id", "day")
+    so_far = whole.orderBy("time")  # equal times of both days together
+    own, before = F.col("later") == 0, F.col("later") == 1
+
+    def last_day(c: str) -> Column:
+        here, earlier = F.when(own, F.col(c)).otherwise(0), F.when(before, F.col(c)).otherwise(0)
+        return F.sum(here).over(so_far) + F.sum(earlier).over(whole) - F.sum(earlier).over(so_far)
+
+    rolled = (placed.select("room_id", "day", "time", "later", last_day("s").alias("s"), last_day("n").alias("n"))
+              .filter(own).select(F.col("room_id").alias("r_room"), (F.col("day") * 1440 + F.col("time")).alias("r_minute"),
+                                  (F.col("s") / F.col("n")).alias("rolling_avg"), F.col("n").alias("rolling_n")))
+    return (readings.join(rolled, F.col("room_id").eqNullSafe(F.col("r_room"))
+                          & F.floor(second / 60).eqNullSafe(F.col("r_minute")))
+            .select("id", "room_id", "noted_date", "temp", "in_out", "rolling_avg", "rolling_n"))
 
 
 def late(raw: DataFrame) -> DataFrame:
@@ -272,7 +272,7 @@ def room_reading_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def room_rolling_24h_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each reading with its room's mean temperature over the preceding 24 hours."""
-    return rolling_mean(_readings(spark, base_dir))
+    return rolling_day_mean(_readings(spark, base_dir))
 
 
 def late_readings(spark: SparkSession, base_dir: str) -> DataFrame:

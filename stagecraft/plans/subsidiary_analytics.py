@@ -5,6 +5,9 @@ variants of business activities.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,6 +97,29 @@ def shared(records: DataFrame) -> DataFrame:
             .filter(F.col("issuers") >= 2))
 
 
+def staged_sources(staged: DataFrame, records: DataFrame) -> DataFrame:
+    """Every distinct staged row with each filing that reports it, or with a null ``doc_id``."""
+    rows, reported = staged.select(*S.STAGED).distinct(), records.select("doc_id", *S.STAGED).distinct()
+    same = reduce(and_, [rows[c].eqNullSafe(reported[c]) for c in S.STAGED])
+    return rows.join(reported, same, "left").select(*[rows[c] for c in S.STAGED], "doc_id")
+
+
+def currency_mix(records: DataFrame, rates: DataFrame) -> DataFrame:
+    """Assets of each filing by currency, also in rupiah at the filing's own rates, and their shares."""
+    base = F.coalesce(F.sum(V.base_units("jumlah_aset", "satuan")), F.lit(0)).cast("decimal(38,0)")
+    filing = ["doc_id", "issuer", "period"]
+    rate = rates.distinct().withColumnRenamed("currency", "mata_uang")
+    rupiah = F.col("assets_base").cast("double") * F.col("idr_per_unit").cast("double")
+    valued = (records.groupBy(*filing, "mata_uang").agg(base.alias("assets_base"))
+              .join(rate, ["doc_id", "mata_uang"], "left").withColumn("assets_idr", rupiah))
+    # One row a currency, so a filing's rows are few.
+    together = Window.partitionBy("doc_id")
+    total = F.sum("assets_idr").over(together)
+    known = F.count("assets_idr").over(together) == F.count(F.lit(1)).over(together)
+    return valued.select("issuer", "period", "mata_uang", "assets_base", "assets_idr",
+                         F.when(known & (total != 0), F.try_divide("assets_idr", total)).alias("share"))
+
+
 def activity_totals(staged: DataFrame) -> DataFrame:
     base = V.base_units("jumlah_aset", "satuan")
     return staged.groupBy(T.remove_spaces("kegiatan_usaha").alias("activity"), "mata_uang").agg(
@@ -155,3 +181,13 @@ def activity_assets(spark: SparkSession, base_dir: str) -> DataFrame:
 def activity_spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities staged under spellings that differ only in spaces."""
     return spelling_variants(read_table(spark, base_dir, "financial_statement"))
+
+
+def staged_subsidiary_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The filings that report each staged subsidiary."""
+    return staged_sources(read_table(spark, base_dir, "financial_statement"), _records(spark, base_dir))
+
+
+def subsidiary_currency_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assets per issuer, period and currency, with each currency's share."""
+    return currency_mix(_records(spark, base_dir), read_table(spark, base_dir, "filing_rates"))

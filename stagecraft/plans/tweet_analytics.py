@@ -143,6 +143,36 @@ def sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
             .drop("__sid"))
 
 
+def weekly_retention(lines: DataFrame) -> DataFrame:
+    """Per week of first tweets and later week: the users who tweeted in it, and their share.
+
+    Lines are reduced to one set of weeks a user, so each user counts once a week.
+    """
+    valid = kept_with_fields(lines).filter(F.col("date").isNotNull())
+    week = F.date_sub("date", F.weekday("date"))
+    users = (valid.groupBy(T.handle("f1").alias("user"))
+             .agg(F.min(week).alias("cohort_week"), F.collect_set(week).alias("weeks")))
+    active = (users.select("cohort_week", F.explode("weeks").alias("week"))
+              .groupBy("cohort_week", F.floor(F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # All users of a cohort are active in its first week.
+    everyone = F.first("active_users").over(Window.partitionBy("cohort_week").orderBy("weeks_later"))
+    return active.select("cohort_week", "weeks_later", everyone.alias("cohort_users"), "active_users",
+                         (F.col("active_users") / everyone).alias("retention"))
+
+
+def tag_pairs(lines: DataFrame) -> DataFrame:
+    """Tweets per day that use two hashtags together; pairs are made within each line."""
+    valid = kept_with_fields(lines).filter(F.col("date").isNotNull())
+    tags = F.array_sort(F.array_distinct(T.tag_runs("f2", "#")))
+    rest = F.slice("tags", F.lit(2), F.size("tags"))
+    pairs = F.flatten(F.transform(rest, lambda b, i: F.transform(
+        F.slice("tags", F.lit(1), i + 1), lambda a: F.struct(a.alias("tag_a"), b.alias("tag_b")))))
+    return (valid.select("date", tags.alias("tags")).filter(F.size("tags") > 1)
+            .select("date", F.explode(pairs).alias("p")).groupBy("date", "p.tag_a", "p.tag_b")
+            .agg(F.count(F.lit(1)).alias("tweets")))
+
+
 def late_lines(lines: DataFrame) -> DataFrame:
     valid = kept_with_fields(lines).filter(F.col("date").isNotNull())
     dated = valid.withColumn("file_day", T.name_date("source_file", r"tweets-.+?-"))
@@ -215,3 +245,13 @@ def late_tweet_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_log_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log files whose whole content equals another file's."""
     return duplicate_files(log_fingerprints(_lines(spark, base_dir)), size_col="line_count")
+
+
+def user_retention_weekly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users who first tweeted in one week, how many tweet again in later weeks."""
+    return weekly_retention(_lines(spark, base_dir))
+
+
+def tweet_hashtag_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashtags used together in one tweet, counted per day."""
+    return tag_pairs(_lines(spark, base_dir))

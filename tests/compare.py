@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("inbox_files", "tweet_lines", "tweet_labels", "sensor_readings", "pdf_table_rows",
-          "tweet_data", "warehouse_temperature", "financial_statement")
+          "tweet_data", "warehouse_temperature", "financial_statement", "filing_rates")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
