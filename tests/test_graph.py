@@ -56,3 +56,14 @@ def test_global_position(spark):
     order = sorted(((-r.v, r.id) for r in got))
     want = {oid: i + 1 for i, (_, oid) in enumerate(order)}
     assert all(r.pos == want[r.id] for r in got)
+
+
+def test_positions_count_every_row_once(spark):
+    rows = spark.range(0, 600_000, 1, 7).select("id", (F.hash("id") % 1000).alias("key"), F.lit("x").alias("other"))
+    found = global_position(rows, [F.col("key").desc(), F.col("id")])
+    assert found.columns == ["id", "key", "other", "position"]
+    n, distinct, low, high = found.agg(F.count(F.lit(1)), F.countDistinct("position"), F.min("position"),
+                                       F.max("position")).first()
+    assert (n, distinct, low, high) == (600_000, 600_000, 1, 600_000)
+    keys = [r.key for r in found.filter("position % 20000 = 0").orderBy("position").collect()]
+    assert keys == sorted(keys, reverse=True)
