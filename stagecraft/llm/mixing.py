@@ -77,9 +77,9 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, block:
     key = F.coalesce(F.concat(F.lit("="), col(source).cast("string")), F.lit(""))
     size = F.coalesce(F.octet_length("text") if size is None else size, F.lit(0)).cast("long")
     order = F.xxhash64(col(id))
-    rows = docs.select(*others(docs, "slot", "source_offset"), F.struct(
-        key.alias("source"), F.pmod(order, F.lit(BUCKETS)).alias("bucket"), order.alias("order"),
-        size.alias("size")).alias("__mix"))
+    # The documents' own columns stay in one, apart from those made here.
+    rows = docs.select(F.struct(*others(docs, "slot", "source_offset")).alias("doc"), col(id).alias("id"),
+                       key.alias("s"), F.pmod(order, F.lit(BUCKETS)).alias("b"), order.alias("order"), size.alias("size"))
     # A source is cut into buckets, so that none is numbered by a single task.
     buckets = (docs.select(key.alias("s"), F.pmod(order, F.lit(BUCKETS)).alias("b"), size.alias("n"))
                .groupBy("s", "b").agg(F.sum("n").alias("n")))
@@ -96,14 +96,10 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, block:
     placed = frame(quotas(chosen, slots)) if chosen else {}
     plan = docs.sparkSession.createDataFrame(list(placed.items()), "s string, slots array<int>")
 
-    here = Window.partitionBy("__mix.source", "__mix.bucket").orderBy(
-        "__mix.order", col(id), "__mix.size").rowsBetween(Window.unboundedPreceding, -1)
-    numbered = (rows.withColumn("__in", F.coalesce(F.sum("__mix.size").over(here), F.lit(0)))
-                .join(before, (F.col("__mix.source") == F.col("s")) & (F.col("__mix.bucket") == F.col("b")))
-                .drop("s", "b")
-                .join(F.broadcast(plan), F.col("__mix.source") == F.col("s")))  # one row a source
-    offset = F.col("before") + F.col("__in")
+    here = Window.partitionBy("s", "b").orderBy("order", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = (rows.withColumn("inside", F.coalesce(F.sum("size").over(here), F.lit(0)))
+                .join(before, ["s", "b"]).join(F.broadcast(plan), "s"))  # one row a source
+    offset = F.col("before") + F.col("inside")
     at, quota = F.floor(offset / block), F.size("slots")
     slot = F.floor(at / quota) * slots + F.element_at("slots", (at % quota + 1).cast("int"))
-    return numbered.select(*others(docs, "slot", "source_offset"), slot.alias("slot"),
-                           offset.alias("source_offset"))
+    return numbered.select("doc.*", slot.alias("slot"), offset.alias("source_offset"))

@@ -34,6 +34,10 @@ def test_mix_keeps_all_documents_and_the_target_weights(spark):
 
 def test_mix_of_odd_rows(odd_docs):
     assert mixing.mix(odd_docs).count() == odd_docs.count()
+    names = ["s", "b", "before", "slots", "size", "order", "inside", "doc", "id", "__mix"]
+    mixed = mixing.mix(odd_docs.withColumns({c: F.lit(c) for c in names}))
+    assert mixed.columns == [*odd_docs.columns, *names, "slot", "source_offset"]
+    assert {tuple(r) for r in mixed.select(*names).collect()} == {tuple(names)}
 
 
 def test_rules_and_trust(spark):
