@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,51 +36,72 @@ _BSD_CONDITIONS = (
     "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
     "documentation and/or other materials provided with the distribution.")
 
-#: Short notices, the headers that publishers ask for in each file, whole short licenses, and the
-#: titles and first sentences by which long licenses are known.
-TEMPLATES = {
-    "All rights reserved": "All rights reserved",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    **{f"CC-{kind}-4.0": f"Licensed under CC {kind} 4.0"
-       for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")},
-    "MIT permission": (
+_GNU = {"GPL": "General Public", "LGPL": "Lesser General Public", "AGPL": "Affero General Public"}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_VERSIONS = (("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0"))
+
+
+class Template(NamedTuple):
+    """Words by which a license is known: a ``notice`` that names it, a file's ``header``, or its own ``text``."""
+
+    license: str
+    kind: str
+    words: str
+
+
+#: Notices hold just the words that name a license, so that what stands around them may vary. Headers
+#: are what publishers ask for in each file. Long licenses are known by their titles and first sentences.
+TEMPLATES = [
+    Template("All rights reserved", "notice", "All rights reserved"),
+    Template("Apache-2.0", "notice", "Licensed under the Apache License, Version 2.0"),
+    Template("Apache-2.0", "notice", "under the Apache License 2.0"),
+    Template("MIT", "notice", "under the MIT License"),
+    Template("MPL-2.0", "notice", "under the Mozilla Public License 2.0"),
+    *(Template(f"CC-{kind}-4.0", "notice", words.format(kind=kind, name=name)) for kind, name in _CC.items()
+      for words in ("Licensed under CC {kind} 4.0", "Creative Commons {name} 4.0 International")),
+    *(Template(f"{name}-{version}", "notice", f"GNU {_GNU[name]} License {written}") for name, version in _VERSIONS
+      for written in (f"version {version.removesuffix('.0')}", f"v{version}", f"v{version.removesuffix('.0')}")),
+    *(Template(name, "notice", f"SPDX-License-Identifier: {name}") for name in (
+        "MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", *map("-".join, _VERSIONS),
+        *(f"CC-{kind}-4.0" for kind in _CC))),
+    Template("MIT", "text", (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files, to deal in the Software without restriction, including "
         "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, "
         "and/or sell copies of the Software, and to permit persons to whom the Software is furnished to "
         "do so, subject to the following conditions: The above copyright notice and this permission "
-        "notice shall be included in all copies or substantial portions of the Software."),
-    "Apache-2.0 header": (
+        "notice shall be included in all copies or substantial portions of the Software.")),
+    Template("Apache-2.0", "header", (
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0"),
-    "Apache-2.0 text": (
+        "http://www.apache.org/licenses/LICENSE-2.0")),
+    Template("Apache-2.0", "text", (
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ "
-        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
-    "BSD-2-Clause": _BSD_CONDITIONS,
-    "BSD-3-Clause": _BSD_CONDITIONS + (
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION")),
+    Template("BSD-2-Clause", "text", _BSD_CONDITIONS),
+    Template("BSD-3-Clause", "text", _BSD_CONDITIONS + (
         " Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-        "or promote products derived from this software without specific prior written permission."),
-    "ISC": (
+        "or promote products derived from this software without specific prior written permission.")),
+    Template("ISC", "text", (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
         "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
-        "copies."),
-    "MPL-2.0 header": (
+        "copies.")),
+    Template("MPL-2.0", "header", (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the "
-        "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
-    "MPL-2.0 text": (
+        "MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.")),
+    Template("MPL-2.0", "text", (
         "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal "
-        "entity that creates, contributes to the creation of, or owns Covered Software."),
-    **{f"{name}-{version} header": _GNU_HEADER.format(what=what, kind=kind, version=version.removesuffix(".0"))
-       for name, version, what, kind in (
-           ("GPL", "1.0", "program", "General Public"), ("GPL", "2.0", "program", "General Public"),
-           ("LGPL", "2.0", "library", "Library General Public"), ("GPL", "3.0", "program", "General Public"),
-           ("LGPL", "2.1", "library", "Lesser General Public"), ("LGPL", "3.0", "library", "Lesser General Public"),
-           ("AGPL", "3.0", "program", "Affero General Public"))},
-    **{f"{name} text": _GNU_TITLE.format(kind=kind, version=version) for name, kind, version in (
+        "entity that creates, contributes to the creation of, or owns Covered Software.")),
+    *(Template(f"{name}-{version}", "header",
+               _GNU_HEADER.format(what=what, kind=kind, version=version.removesuffix(".0")))
+      for name, version, what, kind in (
+          ("GPL", "1.0", "program", "General Public"), ("GPL", "2.0", "program", "General Public"),
+          ("LGPL", "2.0", "library", "Library General Public"), ("GPL", "3.0", "program", "General Public"),
+          ("LGPL", "2.1", "library", "Lesser General Public"), ("LGPL", "3.0", "library", "Lesser General Public"),
+          ("AGPL", "3.0", "program", "Affero General Public"))),
+    *(Template(name, "text", _GNU_TITLE.format(kind=kind, version=version)) for name, kind, version in (
         ("GPL-1.0", "General Public", "1, February 1989 Copyright (C) 1989"),
         ("LGPL-2.0", "Library General Public", "2, June 1991 Copyright (C) 1991"),
         ("GPL-2.0", "General Public", "2, June 1991 Copyright (C) 1989, 1991"),
@@ -88,8 +110,8 @@ TEMPLATES = {
         ("LGPL-3.0", "Lesser General Public", "3, 29 June 2007 Copyright (C) 2007"),
         ("AGPL-3.0", "Affero General Public", "3, 19 November 2007 Copyright (C) 2007"),
         ("GFDL-1.2", "Free Documentation", "1.2, November 2002 Copyright (C) 2000, 2001, 2002"),
-        ("GFDL-1.3", "Free Documentation", "1.3, 3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008"))},
-}
+        ("GFDL-1.3", "Free Documentation", "1.3, 3 November 2008 Copyright (C) 2000, 2001, 2002, 2007, 2008"))),
+]
 #: Words that any English text is full of; they don't hint at a license.
 _COMMON = "a all and any are as at be by for from if in is it not of on one or that the this to was with you"
 #: Words are runs of letters and digits, without regard to the case of A to Z.
@@ -154,17 +176,17 @@ def _best(found: list[dict]) -> list[dict]:
             for f in sorted(out, key=lambda f: (f["first_word"], f["license"]))]
 
 
-def found_licenses(texts: pa.Array, templates: dict[str, str], coverage: float) -> list[list[dict]]:
+def found_licenses(texts: pa.Array, templates: list[Template], coverage: float) -> list[list[dict]]:
     """For every text the templates found, with their coverage and their first and last word."""
     words = find_words(texts, _WORDS)
     text, out = segments(words.first), [[] for _ in range(len(texts))]
     common = find_words(pa.array([_COMMON]), _WORDS).hashes
-    all_wanted = {name: find_words(pa.array([t]), _WORDS).hashes for name, t in templates.items()}
-    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *all_wanted.values()]))
+    all_wanted = [find_words(pa.array([t.words]), _WORDS).hashes for t in templates]
+    known = np.unique(np.concatenate([np.zeros(0, np.uint64), *all_wanted]))
     at = np.minimum(np.searchsorted(known, words.hashes), max(len(known) - 1, 0))
     somewhere = np.flatnonzero(known[at] == words.hashes) if len(known) else at[:0]
     code = at[somewhere]
-    for name, wanted in all_wanted.items():
+    for template, wanted in zip(templates, all_wanted):
         need, slack = math.ceil(coverage * len(wanted)), len(wanted) // 4 + 1
         hits = somewhere[np.isin(known, wanted)[code]]
         places = _places(hits, text, need, 2 * len(wanted))
@@ -186,13 +208,14 @@ def found_licenses(texts: pa.Array, templates: dict[str, str], coverage: float)
                     longer = align(words.hashes[lo:hi].tolist(), wanted.tolist())
             if len(pairs) >= need and hits[k] >= done:
                 done = lo + pairs[-1][0] + 1
-                out[doc].append({"license": name, "coverage": len(pairs) / len(wanted), "matched": len(pairs),
+                out[doc].append({"license": template.license, "kind": template.kind,
+                                 "coverage": len(pairs) / len(wanted), "matched": len(pairs),
                                  "first_word": int(lo + pairs[0][0] - words.first[doc]),
                                  "last_word": int(done - 1 - words.first[doc])})
     return [_best(x) for x in out]
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, coverage: float = 0.85,
+def scan_licenses(docs: DataFrame, templates: list[Template] | None = None, coverage: float = 0.85,
                   text: str = "text") -> DataFrame:
     """``docs`` with ``licenses``: every copy of a template in the whole text.
 
@@ -202,8 +225,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cove
     the one that matches the most words counts.
     """
     chosen = TEMPLATES if templates is None else templates
-    kind = "array<struct<license: string, coverage: double, first_word: int, last_word: int>>"
-    arrow = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()),
+    kind = "array<struct<license: string, kind: string, coverage: double, first_word: int, last_word: int>>"
+    arrow = pa.list_(pa.struct([("license", pa.string()), ("kind", pa.string()), ("coverage", pa.float64()),
                                 ("first_word", pa.int32()), ("last_word", pa.int32())]))
 
     @arrow_udf(f"struct<licenses: {kind}>")
