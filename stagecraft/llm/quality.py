@@ -4,8 +4,9 @@ Every rule scores a document from 0 to ``BINS`` and rejects scores above a
 cutoff. Cutoffs come from labelled documents: per stratum and rule, cutoffs
 are tried from the one that rejects least, and one is certified while an exact
 binomial test shows that it rejects at most the allowed share of good
-documents. The allowed share is divided among the rules and the error
-probability among all strata and rules (Bonferroni), so with probability
+documents. The allowed share is divided among the rules, most of it for the
+one that tells most, and the error probability among all strata and rules
+(Bonferroni), so with probability
 ``1 - delta`` no stratum loses more than ``alpha`` of its good documents. Of
 the certified cutoffs the one that separates bad from good documents best is
 used. A rule without enough labels, or without use, rejects nothing.
@@ -27,6 +28,8 @@ from stagecraft.llm.words import (PLAIN, Words, byte_classes, find_words, in_chu
                                   windows)
 
 BINS = 200
+#: Each rule's part of the good documents that may be rejected.
+PARTS = {"signs": 0.8, "capitals": 0.1, "copied_words": 0.1}
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_signs",
            "n_capitals")
 _LINES = byte_classes(b"\n")
@@ -38,15 +41,22 @@ _CODE_POINT = (PLAIN != 0) & ((np.arange(256) & 0xC0) != 0x80)
 
 def _per_text(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many of ``flags`` are set between consecutive ``bounds``."""
-    total = np.concatenate([[0], np.cumsum(flags)])
-    return np.diff(total[bounds])
+    cuts = bounds.tolist()
+    return np.array([np.count_nonzero(flags[a:b]) for a, b in zip(cuts, cuts[1:])], np.int64)
 
 
-def _repeats(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """For every item, whether its text holds an equal item at another place."""
-    _, which, count = np.unique(hashes ^ mix(text.astype(np.uint64)), return_inverse=True,
-                                return_counts=True)
-    return count[which] > 1
+def _repeats(hashes: np.ndarray, first: np.ndarray, size: int = 1 << 21) -> np.ndarray:
+    """For every item, whether its text holds an equal item at another place.
+
+    ``first`` has each text's first item. Equal items are looked for among about ``size`` at a time.
+    """
+    keys = hashes ^ np.repeat(mix(np.arange(len(first) - 1, dtype=np.uint64)), np.diff(first))
+    parts, again = -(-len(keys) // size), np.zeros(len(keys), bool)
+    for p in range(parts):
+        own = np.flatnonzero(keys % np.uint64(parts) == p) if parts > 1 else slice(None)
+        _, which, count = np.unique(keys[own], return_inverse=True, return_counts=True)
+        again[own] = count[which] > 1
+    return again
 
 
 def _copied_lines(texts: pa.Array, words: Words) -> np.ndarray:
@@ -63,12 +73,13 @@ def text_metrics(texts: pa.Array) -> list[np.ndarray]:
     """The ``METRICS`` of every text."""
     words = find_words(texts)
     runs, first = windows(words, 3)
-    text = segments(first)
-    again = np.flatnonzero(_repeats(runs, text))
-    at = words.first[text[again]] + again - first[text[again]]
-    repeated = np.zeros(len(words.hashes) + 2, bool)
-    for k in range(3):
-        repeated[at + k] = True
+    again, repeated = np.flatnonzero(_repeats(runs, first)), np.zeros(len(words.hashes) + 2, bool)
+    for i in range(0, len(again), 1 << 20):
+        run = again[i:i + (1 << 20)]
+        text = np.searchsorted(first, run, side="right") - 1
+        at = words.first[text] + run - first[text]
+        for k in range(3):
+            repeated[at + k] = True
     per_byte = [_per_text(t[words.data], words.texts) for t in (_CODE_POINT, _SYMBOL, _SIGN, _CAPITAL)]
     return [np.diff(words.first), per_byte[0], per_byte[1], _copied_lines(texts, words),
             _per_text(repeated[:len(words.hashes)], words.first), per_byte[2], per_byte[3]]
@@ -143,7 +154,7 @@ def fit_cutoffs(labelled: DataFrame, good: Column, stratum: str, alpha: float =
         seen[r["stratum"], r["rule"]][int(r["good"]), r["score"]] += r["count"]
     strata = list(dict.fromkeys(s for s, _ in seen))
     tests = max(1, len(strata) * len(rules))
-    rows = [(s, *(certified_cutoff(seen[s, r][1], seen[s, r][0], alpha / len(rules), delta / tests)
+    rows = [(s, *(certified_cutoff(seen[s, r][1], seen[s, r][0], alpha * PARTS[r], delta / tests)
                   for r in rules)) for s in strata]
     kind = labelled.schema[stratum].dataType.simpleString()
     return labelled.sparkSession.createDataFrame(

@@ -20,9 +20,12 @@ _powers = np.ones((2, 1), np.uint64)
 
 def mix(z: np.ndarray) -> np.ndarray:
     """A bijective 64-bit mixer (the splitmix64 finaliser)."""
-    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return z ^ (z >> np.uint64(31))
+    z = z ^ (z >> np.uint64(30))
+    z *= np.uint64(0xBF58476D1CE4E5B9)
+    z ^= z >> np.uint64(27)
+    z *= np.uint64(0x94D049BB133111EB)
+    z ^= z >> np.uint64(31)
+    return z
 
 
 def byte_classes(separators: bytes, lower: bool = False) -> np.ndarray:
@@ -74,16 +77,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
-    """All words of ``texts``; no word spans two texts."""
-    data, offsets = text_bytes(texts)
+def _spans(data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and polynomials of the words of some bytes; none spans one of the ``cuts``."""
     mapped = table[data]
     inside = np.zeros(len(data) + 1, bool)
     np.not_equal(mapped, 0, out=inside[:-1])
     begins, stops = inside.copy(), inside[:-1].copy()
     begins[1:] &= ~inside[:-1]
     stops &= ~inside[1:]
-    cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
     begins[cuts] = inside[cuts]
     stops[cuts - 1] = inside[cuts - 1]
@@ -91,8 +92,29 @@ def find_words(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     power = _power(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(mapped * power[0, :len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * power[1][starts])
-    return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
+    return starts, ends, (sums[ends] - sums[starts]) * power[1][starts]
+
+
+def find_words(texts: pa.Array, table: np.ndarray = PLAIN, size: int = 1 << 21) -> Words:
+    """All words of ``texts``; no word spans two texts.
+
+    ``size`` bytes are scanned at once, so that a long text, or a long word,
+    takes memory for its words and not several times its bytes.
+    """
+    data, offsets = text_bytes(texts)
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for at in range(0, len(data), size):
+        lo, hi = np.searchsorted(offsets, [at, at + size])
+        starts, ends, sums = _spans(data[at:at + size], offsets[lo:hi] - at, table)
+        starts, ends = starts + at, ends + at
+        if at and len(starts) and starts[0] == at and table[data[at - 1]] and offsets[lo] != at:
+            first, last, total = (x[-1:] for x in parts[-1])  # this word began before
+            total += sums[:1] * np.uint64(pow(_BASE, int(last[0] - first[0]), 1 << 64))
+            last[0], starts, ends, sums = ends[0], starts[1:], ends[1:], sums[1:]
+        if len(starts):
+            parts.append((starts, ends, sums))
+    starts, ends, sums = (np.concatenate(x) for x in zip(*parts)) if len(parts) > 2 else parts[-1]
+    return Words(data, offsets, starts, ends, mix(sums), np.searchsorted(starts, offsets))
 
 
 def in_chunks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
@@ -113,18 +135,18 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """
     h, count = words.hashes, np.diff(words.first)
     step = np.uint64(0xD1342543DE82EF95)
-    out = np.zeros(len(h), np.uint64)
-    left = np.repeat(words.first[1:], count) - np.arange(len(h))
-    for k in range(n):
-        if k:
-            out[:len(h) - k] = np.where(left[:len(h) - k] > k, out[:len(h) - k] * step + h[k:],
-                                        out[:len(h) - k])
-        else:
-            out[:] = h
-    keep = left >= n
-    short = (count > 0) & (count < n)
-    keep[words.first[:-1][short]] = True
-    first = np.concatenate([[0], np.cumsum(np.where(short, 1, np.maximum(count - n + 1, 0)))])
+    out, keep = h.copy(), np.ones(len(h), bool)
+    short = np.flatnonzero((count > 0) & (count < n))
+    whole = h[words.first[short]]
+    for k in range(1, n):
+        run = out[:max(len(h) - k, 0)]
+        run *= step
+        run += h[k:]
+        keep[(words.first[1:] - k)[count >= k]] = False
+        longer = count[short] > k
+        whole[longer] = whole[longer] * step + h[words.first[short[longer]] + k]
+    out[words.first[short]], keep[words.first[short]] = whole, True
+    first = np.concatenate([[0], np.cumsum(np.where((count > 0) & (count < n), 1, np.maximum(count - n + 1, 0)))])
     return mix(out[keep]), first
 
 

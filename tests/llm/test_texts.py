@@ -61,6 +61,26 @@ def test_quality_rules_keep_good_documents(spark, data_root):
     assert share[1] >= 0.99 and share[0] <= 0.3
 
 
+def test_a_language_with_few_labels_has_a_cutoff(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    docs = quality.measured(spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang", "text"))
+    labelled = docs.filter(~queries.base_failed()).join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
+    cutoffs = quality.fit_cutoffs(labelled, F.col("quality") == 1, "lang")
+    assert cutoffs.filter(F.col("signs") == quality.BINS).count() == 0
+    assert abs(sum(quality.PARTS.values()) - 1) < 1e-9 and quality.PARTS.keys() == quality.scores().keys()
+
+
+def test_measures_do_not_depend_on_how_texts_are_scanned():
+    rng = random.Random(4)
+    for _ in range(300):
+        texts = pa.array(["".join(rng.choice("ab \n\té") for _ in range(rng.randrange(40))) for _ in range(rng.randrange(6))],
+                         pa.string())
+        whole, parts = find_words(texts), find_words(texts, size=rng.randint(1, 9))
+        assert all((a == b).all() for a, b in zip(whole, parts))
+        first = np.array([0, len(whole.hashes)])
+        assert (quality._repeats(whole.hashes, first) == quality._repeats(whole.hashes, first, size=3)).all()
+
+
 def test_strata_without_labels_reject_nothing(odd_docs):
     docs = quality.measured(odd_docs)
     cutoffs = quality.fit_cutoffs(docs.filter("false"), F.lit(True), "lang")
@@ -198,11 +218,12 @@ def test_half_replaced_copies_are_told_from_other_texts_at_any_length(spark):
 
 
 def test_license_copies_are_found_and_aligned():
-    apache, mit = licenses.TEMPLATES["Apache-2.0"], licenses.TEMPLATES["MIT permission"]
+    apache, mit = (next(t.words for t in licenses.TEMPLATES if t[:2] == x) for x in (("Apache-2.0", "notice"), ("MIT", "text")))
     changed = mit.replace("Software", "SOFTWARE").replace(", free of charge", "\n * free of any charge")
     texts = ["filler " * 9000 + apache + " more " + apache.upper(), changed, "the license under version 2", None, ""]
     found = licenses.found_licenses(pa.array(texts), licenses.TEMPLATES, 0.85)
-    assert [[f["license"] for f in x] for x in found] == [["Apache-2.0"] * 2, ["MIT permission"], [], [], []]
+    assert [[(f["license"], f["kind"]) for f in x] for x in found] == [
+        [("Apache-2.0", "notice")] * 2, [("MIT", "text")], [], [], []]
     assert (found[0][0]["first_word"], found[0][0]["last_word"], found[0][0]["coverage"]) == (9000, 9007, 1.0)
     assert 0.95 < found[1][0]["coverage"] <= 1
 
@@ -217,27 +238,45 @@ def test_common_licenses_are_told_apart():
            "form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
            "in the documentation and/or other materials provided with the distribution.\n")
     texts = {
-        "GPL-2.0 header": gnu.format("program", "General Public", 2),
-        "GPL-3.0 header": gnu.format("program", "General Public", 3),
-        "LGPL-2.1 header": gnu.format("library", "Lesser General Public", 2.1),
-        "BSD-2-Clause": bsd,
-        "BSD-3-Clause": bsd + " 3. Neither the name of the University nor the names of its contributors may be used "
+        ("GPL-2.0", "header"): gnu.format("program", "General Public", 2),
+        ("GPL-3.0", "header"): gnu.format("program", "General Public", 3),
+        ("LGPL-2.1", "header"): gnu.format("library", "Lesser General Public", 2.1),
+        ("BSD-2-Clause", "text"): bsd,
+        ("BSD-3-Clause", "text"): bsd + " 3. Neither the name of the University nor the names of its contributors may be used "
                               "to endorse or promote products derived from this software without specific prior "
                               "written permission.",
-        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+        ("ISC", "text"): "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
                "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-        "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If "
+        ("MPL-2.0", "header"): "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If "
                           "a copy of the MPL was not distributed with this\n * file, You can obtain one at "
                           "https://mozilla.org/MPL/2.0/.",
-        "GPL-3.0 text": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software "
+        ("GPL-3.0", "text"): "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007 Free Software "
                         "Foundation, Inc. <https://fsf.org/>\nEveryone is permitted to copy and distribute verbatim "
                         "copies of this license document, but changing it is not allowed.\n\nPreamble",
-        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-        "All rights reserved": "(c) The Authors. All rights reserved.",
+        ("CC-BY-SA-4.0", "notice"): "Licensed under CC BY-SA 4.0.",
+        ("All rights reserved", "notice"): "(c) The Authors. All rights reserved.",
     }
     before = "You may read this in any of the forms that the program or the library is distributed in. "
     found = licenses.found_licenses(pa.array([before + t for t in texts.values()]), licenses.TEMPLATES, 0.85)
-    assert [[f["license"] for f in x] for x in found] == [[name] for name in texts]
+    assert [[(f["license"], f["kind"]) for f in x] for x in found] == [[name] for name in texts]
+
+
+def test_everyday_notices_are_found_and_other_sentences_are_not():
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file.": "MIT",
+        "Distributed under the MIT License.": "MIT",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+        "Licensed under the GNU General Public License v3.0": "GPL-3.0",
+        "released under the terms of the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+    }
+    others = ["She got her license at MIT under the old rules.", "The MIT students licensed the design.",
+              "Creative people in the commons met under an international license plate.",
+              "The general public needs no license for version 3 of the game.", "The Apache license plate is under 2.0 metres."]
+    found = licenses.found_licenses(pa.array([*notices, *others]), licenses.TEMPLATES, 0.85)
+    assert [[f["license"] for f in x] for x in found] == [[x] for x in notices.values()] + [[]] * len(others)
 
 
 def test_alignment_is_increasing_and_anchored():
@@ -245,6 +284,23 @@ def test_alignment_is_increasing_and_anchored():
     assert pairs == sorted(pairs) and {(1, 0), (2, 1), (3, 3), (4, 4), (6, 5), (7, 6)} == set(pairs)
 
 
+def test_alignment_is_no_longer_than_a_longest_common_subsequence():
+    rng = random.Random(9)
+    full = 0
+    for _ in range(500):
+        a = rng.choices(range(rng.choice([4, 60])), k=rng.randrange(40))
+        b = [x for x in a if rng.random() < 0.9] if rng.random() < 0.7 else rng.choices(range(9), k=20)
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        pairs = licenses.align(a, b)
+        assert all(a[i] == b[j] for i, j in pairs) and len(pairs) <= best[-1][-1]
+        assert all(p[0] < q[0] and p[1] < q[1] for p, q in zip(pairs, pairs[1:]))
+        full += len(pairs) == best[-1][-1]
+    assert full > 250
+
+
 def test_license_scan_of_odd_rows(odd_docs):
     assert licenses.scan_licenses(odd_docs).filter(F.size("licenses") > 0).count() == 0
     assert licenses.scan_licenses(odd_docs.limit(0)).count() == 0
