@@ -8,7 +8,7 @@ so a failed run loses one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagecraft.llm import bpe, chosen_path, line_runs, mixing, quality
@@ -47,9 +47,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
             .select("doc.*"))
 
 
+def written_order(docs: DataFrame) -> Column:
+    """A number that grows along the rows of ``docs`` as they were written, file by file."""
+    if not docs.inputFiles():
+        return F.monotonically_increasing_id()
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    return F.coalesce(part, F.lit(0)) * (1 << 40) + F.col("_metadata.row_index")
+
+
 def encode_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Byte-level BPE ids of every document."""
-    return bpe.encode(docs.select("doc_id", "lang", "source", "text"), bpe.rank_file()).drop("text")
+    """Byte-level BPE ids of every document; sorted by ``position``, they have the order of the mix."""
+    placed = docs.select("doc_id", "lang", "source", written_order(docs).alias("position"), "text")
+    return bpe.encode(placed, bpe.rank_file()).drop("text")
 
 
 STAGES = [
