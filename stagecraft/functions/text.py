@@ -29,7 +29,8 @@ def strip(c: Column | str) -> Column:
 
 def normalize_terminator(c: Column | str) -> Column:
     """Treat a final CR LF as one LF, as a text-mode file reader does."""
-    return F.regexp_replace(_col(c), r"\r\n\z", "\n")
+    c = _col(c)
+    return F.when(c.endswith("\r\n"), F.concat(F.left(c, F.length(c) - 2), F.lit("\n"))).otherwise(c)
 
 
 def is_blank(c: Column | str) -> Column:

@@ -10,7 +10,7 @@ text and amounts; the staging step types the values and merges them into
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stagecraft.functions import text as T
@@ -83,6 +83,35 @@ def stitched_records(table_rows: DataFrame, skip: int = 1, squash_activity: bool
     )
 
 
+def row_outcomes(table_rows: DataFrame) -> DataFrame:
+    """Every document row with what the extraction makes of it.
+
+    ``outcome`` is ``rejected`` with its document, ``ignored`` outside tables 1
+    and 2, ``orphan`` above the first number, ``skipped`` with the first record,
+    ``record`` where a record starts, or ``continued``. The last two have the
+    record's ``no``, ``nama`` and ``kegiatan_usaha``.
+    """
+    number = F.get("cells", 0)
+    filled = F.last(number, ignorenulls=True).over(Window.partitionBy("doc_id", "table_idx").orderBy("row_idx"))
+    in_first = F.col("table_idx") == 1
+
+    def place(no: Column) -> Column:
+        """What ties a row to its record: the number in table 1, the row itself in table 2."""
+        return F.when(in_first, F.concat(F.lit("no "), no)).otherwise(F.concat(F.lit("row "), F.col("row_idx")))
+
+    rows = (prepared_rows(table_rows).withColumn("filled", filled)
+            .select("doc_id", "table_idx", "row_idx", "cells", ops.shape_reason().alias("reason"),
+                    place(F.col("filled")).alias("place")))
+    records = stitched_records(table_rows).select(
+        "doc_id", "table_idx", place(F.col("no")).alias("place"), F.struct("no", "nama", "kegiatan_usaha").alias("record"))
+    starts = F.min("row_idx").over(Window.partitionBy("doc_id", "table_idx", "place")) == F.col("row_idx")
+    outcome = (F.when(F.col("reason").isNotNull(), "rejected").when(~F.col("table_idx").isin(1, 2), "ignored")
+               .when(F.col("place").isNull(), "orphan").when(F.col("record").isNull(), "skipped")
+               .when(starts, "record").otherwise("continued"))
+    return rows.join(records, ["doc_id", "table_idx", "place"], "left").select(
+        "doc_id", "table_idx", "row_idx", "cells", outcome.alias("outcome"), "record.*")
+
+
 def typed_records(records: DataFrame) -> DataFrame:
     """Typed staging values plus ``reject_reason`` for a value that does not cast."""
     clean = records.select("doc_id", "table_idx", "no",
@@ -193,3 +222,8 @@ def document_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document and table: page, rows, cell-count range, numbered rows, table count."""
     rows = read_table(spark, base_dir, "pdf_table_rows")
     return ops.profile_tables(ops.first_copy(rows, ["doc_id", "table_idx", "row_idx"]))
+
+
+def document_row_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every extracted document row beside what the subsidiary extraction makes of it."""
+    return row_outcomes(read_table(spark, base_dir, "pdf_table_rows"))
