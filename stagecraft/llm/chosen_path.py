@@ -12,8 +12,12 @@ reaches the threshold. Finding the links takes three steps:
 2. Small buckets are compared by brute force on the MinHash values. Larger ones
    are split further; one that stays large is taken as similar as a whole.
    Texts found similar, directly or through others, form a candidate group.
-3. All n-gram sets of a candidate group are compared exactly, each pair once.
-   Large groups are compared in blocks. Links are counted, not listed.
+3. The n-gram sets of a candidate group are compared exactly, in blocks where the
+   group is large. To count links, each pair is compared once. Where only the
+   classes are asked for, every block is compared within itself and with a few
+   representatives of its group; only texts that this leaves outside the largest
+   class of their group meet all others. For copies of one text that work grows
+   with their number, not with its square.
 
 Copies of a text are one text in all of this.
 """
@@ -21,11 +25,11 @@ Copies of a text are one text in all of this.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -38,6 +42,7 @@ LEVELS = 3  # taken between two counts of the buckets
 DEPTH = 6
 BUCKET = 128
 GROUP_TEXTS, GROUP_GRAMS = 1000, 1 << 20
+REPRESENTATIVES = 4
 _FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -201,17 +206,85 @@ def exact_links(groups: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(count, "node long, n_links long, low long"))
 
 
+def n_blocks(chosen: Column | bool = True) -> Column:
+    """The number of blocks for the ``chosen`` texts of a group."""
+    texts, grams = (F.sum(F.when(F.lit(chosen), value).otherwise(0)) for value in (F.lit(1), F.col("n")))
+    return F.greatest(F.ceil(grams / GROUP_GRAMS), F.ceil(texts / GROUP_TEXTS)).cast("int")
+
+
+def up_to(n: Column) -> Column:
+    """The numbers of ``n`` blocks, of which there may be none."""
+    return F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def in_places(members: DataFrame, partners: Column) -> DataFrame:
+    """``members`` once for each of the blocks ``partners`` that their own block is compared with."""
+    return members.select("*", F.explode(partners).alias("other")).select(
+        "node", "grams", "block", (F.col("block") != F.col("other")).alias("crossed"),
+        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("place"))
+
+
+def linked_classes(sized: DataFrame, with_grams: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+    """``node, component`` of the texts of all candidate groups, connected by exact links.
+
+    ``sized`` has each text's ``node``, its number ``n`` of n-grams and its
+    candidate group ``component``; ``with_grams`` adds the n-gram sets to such rows.
+    """
+    def connected(links: DataFrame) -> DataFrame:
+        return connected_components(sized.sparkSession, links.select(
+            F.col("node").alias("src"), F.col("low").alias("dst")))
+
+    spokes = F.array(*(F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(REPRESENTATIVES)))
+    groups = sized.groupBy("component").agg(n_blocks().alias("blocks"), spokes.alias("spokes"))
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    first = with_grams(sized.join(groups, "component").withColumn(
+        "in", F.when(F.array_contains("spokes", F.col("node")), up_to(F.col("blocks"))).otherwise(F.array(own)))
+        .drop("spokes")).withColumn("block", F.explode("in"))
+    links = stored(exact_links(in_places(first, F.array("block")), threshold), "links")
+    classes = connected(links)
+
+    # Texts outside the largest class of a group of several blocks may have links to other blocks.
+    placed = sized.join(groups.filter("blocks > 1").select("component"), "component").join(
+        classes.withColumnRenamed("component", "class"), "node")
+    largest = (placed.groupBy("component", "class").agg(F.count(F.lit(1)).alias("size"))
+               .groupBy("component").agg(F.max_by("class", F.struct("size", "class")).alias("largest"),
+                                         F.count(F.lit(1)).alias("classes"))
+               .filter("classes > 1"))
+    left = stored(placed.join(largest, "component").withColumn("outside", F.col("class") != F.col("largest")), "left")
+    if left.isEmpty():
+        return classes
+    parts = left.groupBy("component").agg(n_blocks(F.col("outside")).alias("outer"),
+                                          n_blocks(~F.col("outside")).alias("inner"))
+    block = F.when(F.col("outside"), F.pmod(F.xxhash64("node"), "outer")).otherwise(
+        F.col("outer") + F.pmod(F.xxhash64("node"), "inner")).cast("int")
+    rest = with_grams(left.join(parts, "component").withColumn("block", block))
+    partners = up_to(F.col("outer") + F.when(F.col("outside"), F.col("inner")).otherwise(0))
+    more = stored(exact_links(in_places(rest, partners), threshold), "links")
+    return connected(links.unionByName(more))
+
+
+def counted_classes(sized: DataFrame, with_grams: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+    """As ``linked_classes``, with the number of links ``n_links`` of every text."""
+    groups = sized.groupBy("component").agg(n_blocks().alias("blocks"))
+    members = with_grams(sized.join(groups, "component").withColumn(
+        "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    links = stored(exact_links(in_places(members, up_to(F.col("blocks"))), threshold), "links")
+    classes = connected_components(sized.sparkSession, links.select(
+        F.col("node").alias("src"), F.col("low").alias("dst")))
+    return classes.join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, n: int = 5, recall: float = 0.999,
-                           id: str = "doc_id", text: str = "text") -> DataFrame:
+                           id: str = "doc_id", text: str = "text", count_links: bool = True) -> DataFrame:
     """One row per distinct text: ``digest, first_id, n_copies, component, class, n_links``.
 
     ``class`` is the smallest id of all documents whose texts are equal or
     connected by links, ``n_links`` the number of different texts linked to
-    this one. Words end at ASCII white space; a text of fewer than ``n`` words
-    is a single n-gram. Texts without words (null, empty, blank) have no links;
-    null and empty are one text.
+    this one (left out unless ``count_links``, which takes time that grows with
+    the square of a class's size). Words end at ASCII white space; a text of
+    fewer than ``n`` words is a single n-gram. Texts without words (null, empty,
+    blank) have no links; null and empty are one text.
     """
-    spark = docs.sparkSession
     content = F.coalesce(col(text), F.lit(""))
     rows = docs.select(col(id).alias("id"), F.unhex(F.md5(content.cast("binary"))).alias("digest"),
                        content.alias("content"))
@@ -231,31 +304,23 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, n: int = 5,
             out += [np.unique(g[a:b]).tobytes() for a, b in zip(first, first[1:])]
         return pa.array(out, pa.binary())
 
+    def with_grams(texts: DataFrame) -> DataFrame:
+        return (rows.select("digest", "content").dropDuplicates(["digest"]).join(texts, "digest")
+                .select(*others(texts, "digest"), grams("content").alias("grams")))
+
     texts = stored(
         rows.select("id", "digest", sketch("content").alias("s")).groupBy("digest")
         .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n_copies"), F.first("s").alias("s"))
         .select("digest", "first_id", "n_copies", "s.n", "s.tokens",
                 F.monotonically_increasing_id().alias("node")), "texts")
     candidates = candidate_links(texts.filter("n > 0").select("node", "tokens"), threshold, recall)
-    groups = connected_components(spark, candidates)
+    groups = connected_components(docs.sparkSession, candidates)
     sized = stored(groups.join(texts.select("node", "digest", "n"), "node"), "groups")
-    blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.sum("n") / GROUP_GRAMS), F.ceil(F.count(F.lit(1)) / GROUP_TEXTS)).cast("int").alias("blocks"))
-    members = (rows.select("digest", "content").dropDuplicates(["digest"])
-               .join(sized.join(blocks, "component").select("digest", "node", "component", "blocks"), "digest")
-               .select("node", "component", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block"),
-                       grams("content").alias("grams")))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    spread = members.select("*", other.alias("other")).select(
-        "node", "grams", "block", (F.col("block") != F.col("other")).alias("crossed"),
-        F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("place"))
-    links = stored(exact_links(spread, threshold), "links")
-    linked = connected_components(spark, links.select(F.col("node").alias("src"), F.col("low").alias("dst")))
-    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    linked = (counted_classes if count_links else linked_classes)(sized, with_grams, threshold)
     placed = (texts.select("digest", "first_id", "n_copies", "node").join(linked, "node", "left")
-              .join(counted, "node", "left")
-              .select("digest", "first_id", "n_copies", F.coalesce("component", "node").alias("component"),
-                      F.coalesce("n_links", F.lit(0)).alias("n_links")))
+              .withColumn("component", F.coalesce("component", "node")).drop("node"))
+    if count_links:
+        placed = placed.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("class"))
     return placed.join(lowest, "component")
 
@@ -270,7 +335,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", **o
 
 def one_per_class(docs: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """``docs`` with one document of every class: that with the smallest id, nulls last."""
-    classes = near_duplicate_classes(docs, id=id, text=text, **options)
+    classes = near_duplicate_classes(docs, id=id, text=text, count_links=False, **options)
     held = unused(docs, "digest")
     kept = (classes.groupBy("component").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "digest")).alias("k"))
             .select(F.col("k.digest").alias(held), F.col("k.first_id").alias(held + "_id")))

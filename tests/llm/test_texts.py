@@ -129,6 +129,30 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted(map(min, lowest.values()))
 
+    # Classes stay apart, and whole, where all texts are candidates of each other.
+    monkeypatch.setattr(chosen_path, "candidate_links", lambda texts, threshold, recall: texts.select(
+        F.col("node").alias("src"), F.lit(texts.agg(F.min("node")).first()[0]).alias("dst")))
+    kept = chosen_path.one_per_class(docs)
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(map(min, lowest.values()))
+
+
+def test_work_grows_with_the_number_of_near_copies(spark, monkeypatch):
+    """Made-up copies of one text, each with a word of its own, in groups of many blocks."""
+    monkeypatch.setattr(chosen_path, "GROUP_TEXTS", 50)
+    compared, exact_links = [], chosen_path.exact_links
+
+    def counting(groups, threshold):
+        compared[-1] += groups.drop("grams").count()
+        return exact_links(groups, threshold)
+
+    monkeypatch.setattr(chosen_path, "exact_links", counting)
+    for n in (500, 1000, 2000):
+        compared.append(0)
+        docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat(
+            F.lit(" ".join(f"w{i}" for i in range(100)) + " own"), "id").alias("text"))
+        assert [r.doc_id for r in chosen_path.one_per_class(docs).collect()] == [0]
+    assert compared[0] < 600 and compared[2] < 4.2 * compared[0]
+
 
 def test_near_duplicates_of_odd_rows(odd_docs):
     kept = [r.text for r in chosen_path.one_per_class(odd_docs).collect()]
