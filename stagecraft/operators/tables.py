@@ -115,3 +115,10 @@ def profile_tables(rows: DataFrame) -> DataFrame:
     )
     doc = Window.partitionBy("doc_id")
     return per_table.withColumn("tables_in_doc", F.count(F.lit(1)).over(doc))
+
+
+def first_rows(rows: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` rows of every document table that come first; row numbers must not repeat in a table."""
+    place = F.row_number().over(Window.partitionBy("doc_id", "table_idx").orderBy("row_idx"))
+    return (rows.select("doc_id", "table_idx", "row_idx", "cells").withColumn("__place", place)
+            .filter(F.col("__place") <= n).drop("__place"))

@@ -196,7 +196,7 @@ def stage(spark: SparkSession, table: StagingTable, records: DataFrame, load_id:
 def _stage_job(spark: SparkSession, base_dir: str, nulls_distinct: bool) -> DataFrame:
     out = run_dir(spark, "stage_subsidiaries")
     table = StagingTable(spark, f"{out}/warehouse/financial_statement", FINANCIAL_STATEMENT,
-                         read_table(spark, base_dir, "financial_statement"))
+                         read_table(spark, base_dir, "financial_statement"), indexed=True)
     records = stored(stitched_records(read_table(spark, base_dir, "pdf_table_rows")), "records")
     stage(spark, table, records, "load-1", f"{out}/quarantine/financial_statement",
           nulls_distinct=nulls_distinct)
@@ -224,6 +224,12 @@ def document_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.profile_tables(ops.first_copy(rows, ["doc_id", "table_idx", "row_idx"]))
 
 
+def document_table_heads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first five rows of every document table, to see at a glance what an extraction gave."""
+    rows = read_table(spark, base_dir, "pdf_table_rows")
+    return ops.first_rows(ops.first_copy(rows, ["doc_id", "table_idx", "row_idx"]))
+
+
 def document_row_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every extracted document row beside what the subsidiary extraction makes of it."""
     return row_outcomes(read_table(spark, base_dir, "pdf_table_rows"))

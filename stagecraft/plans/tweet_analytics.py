@@ -121,26 +121,31 @@ def word_frequency(lines: DataFrame) -> DataFrame:
                  F.countDistinct("user").alias("users")))
 
 
+def _without_gaps(spans: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:
+    """Spans of time with those of a group joined that lie at most ``gap_minutes`` apart."""
+    ordered = Window.partitionBy(*by).orderBy("session_start")
+    gap = TM.epoch_seconds("session_start") - TM.epoch_seconds(F.lag("session_end").over(ordered))
+    starts = F.when(gap <= gap_minutes * 60, 0).otherwise(1)
+    return (spans.withColumn("__starts", starts)
+            .withColumn("__session", F.sum("__starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*by, "__session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("events").alias("events"))
+            .drop("__session"))
+
+
 def sessions(lines: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per user split by gaps longer than ``gap_minutes``.
 
-    Events are first reduced to distinct (user, second) pairs, so a user's
-    ordered partition holds at most one row per second of the covered period.
+    Equal times of a user count once. Sessions are made within each day and then
+    joined across days, so no task orders all tweets of a busy user: a day
+    leaves at most one span per ``gap_minutes``.
     """
     timed = kept_with_fields(lines).filter(F.col("ts").isNotNull())
-    user = F.regexp_replace(T.strip("f1"), r"^@", "")
-    events = timed.select(user.alias("user"), "ts").distinct()
-    w = Window.partitionBy("user").orderBy("ts")
-    secs = TM.epoch_seconds("ts")
-    flagged = events.withColumn("__prev", F.lag(secs).over(w)).withColumn(
-        "__start", F.when(F.col("__prev").isNull() | (secs - F.col("__prev") > gap_minutes * 60), 1)
-        .otherwise(0))
-    numbered = flagged.withColumn(
-        "__sid", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("user", "__sid")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                 F.count(F.lit(1)).alias("events"))
-            .drop("__sid"))
+    events = timed.select(F.regexp_replace(T.strip("f1"), r"^@", "").alias("user"), "ts").distinct()
+    spans = events.select("user", F.to_date("ts").alias("day"), F.col("ts").alias("session_start"),
+                          F.col("ts").alias("session_end"), F.lit(1).cast("long").alias("events"))
+    return _without_gaps(_without_gaps(spans, ["user", "day"], gap_minutes), ["user"], gap_minutes)
 
 
 def weekly_retention(lines: DataFrame) -> DataFrame:
