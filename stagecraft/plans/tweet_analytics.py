@@ -111,14 +111,15 @@ def mention_graph(lines: DataFrame) -> DataFrame:
 
 
 def word_frequency(lines: DataFrame) -> DataFrame:
-    tw = TW.tweets_from_lines(lines)
-    per_line = (tw.select("source_file", "line_no", F.trim("username").alias("user"),
-                          F.explode(T.words("tweet")).alias("word"))
-                .groupBy("source_file", "line_no", "user", "word")
-                .agg(F.count(F.lit(1)).alias("occ")))
-    return (per_line.groupBy("word")
-            .agg(F.sum("occ").alias("uses"), F.count(F.lit(1)).alias("tweets"),
-                 F.countDistinct("user").alias("users")))
+    """Uses, tweets and users of every word. Each line lists its words and then once more its
+    different ones, so no state is kept per line, only per word and user."""
+    tw = TW.tweets_from_lines(lines).select(F.trim("username").alias("user"), T.words("tweet").alias("words"))
+    each = tw.select("user", F.size("words").alias("n"),
+                     F.posexplode(F.concat("words", F.array_distinct("words"))).alias("at", "word"))
+    per_user = each.groupBy("word", "user").agg(F.count_if(F.col("at") < F.col("n")).alias("uses"),
+                                                F.count_if(F.col("at") >= F.col("n")).alias("tweets"))
+    return per_user.groupBy("word").agg(F.sum("uses").alias("uses"), F.sum("tweets").alias("tweets"),
+                                        F.count("user").alias("users"))
 
 
 def _without_gaps(spans: DataFrame, by: list[str], gap_minutes: int) -> DataFrame:

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from stagecraft.plans import tweets as TW
+from stagecraft.plans.tweet_analytics import word_frequency
 from stagecraft.schemas import TWEET_DATA
 from stagecraft.sources.staging import StagingTable
 
@@ -71,3 +72,16 @@ def test_invalid_calendar_dates_rejected(spark):
     assert [r.line_no for r in valid] == [4]
     rejected = TW.rejected_tweets(TW.tweets_from_lines(df)).filter(F.col("reason") == "invalid_date")
     assert rejected.count() == 3
+
+
+def test_word_frequency_keeps_no_state_per_line(spark, capsys):
+    # Tweets made up for the test.
+    lines = spark.createDataFrame([
+        ("f", 1, "[2026-01-01 00:00:00] | @ana | Ban ban BAN velg\n"),
+        ("f", 2, "[2026-01-01 00:00:00] | @ana | ban\n"),
+        ("f", 3, "[2026-01-01 00:00:00] | @budi | ban, velg\n")], "source_file string, line_no long, line string")
+    words = word_frequency(lines)
+    assert {tuple(r) for r in words.collect()} == {("ban", 5, 3, 2), ("velg", 2, 2, 2)}
+    words.explain(True)
+    aggregates = [x for x in capsys.readouterr().out.splitlines() if "Aggregate" in x]
+    assert aggregates and not any("line_no" in x for x in aggregates)
