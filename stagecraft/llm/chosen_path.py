@@ -33,8 +33,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from stagecraft.llm.columns import col, others, stored, unused, whole_groups
+from stagecraft.llm.columns import col, others, stored, unused
 from stagecraft.llm.words import find_words, in_chunks, mix, windows
+from stagecraft.operators.blocks import whole_groups
 from stagecraft.operators.graph import connected_components
 
 TOKENS = 64

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,21 +43,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     folder = run_dir(df.sparkSession, name)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows of a partition sorted by ``key``, in tables that never cut a group in two."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = batch[key].to_numpy(zero_copy_only=False)
-        last = int(np.searchsorted(keys, keys[-1]))
-        if held and (last or held[-1][key][-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, last)])
-            held = []
-        elif last:
-            yield pa.Table.from_batches([batch.slice(0, last)])
-        held.append(batch.slice(last))
-    if held:
-        yield pa.Table.from_batches(held)

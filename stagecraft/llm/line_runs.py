@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from stagecraft.llm.columns import col, stored, unused, whole_groups
+from stagecraft.llm.columns import col, stored, unused
 from stagecraft.llm.words import byte_classes, find_words, in_chunks
+from stagecraft.operators.blocks import whole_groups
 
 _LINES = byte_classes(b"\n")
 _WORD = r"[^\x20\x09-\x0D]"

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from stagecraft.llm.bpe import encode_text
-from stagecraft.llm.columns import col, others, stored, whole_groups
+from stagecraft.llm.columns import col, others, stored
 from stagecraft.llm.words import in_chunks
+from stagecraft.operators.blocks import whole_groups
 
 BLOCK_ITEMS, BLOCK_BYTES = 1 << 18, 1 << 26
 CHILDREN = 16

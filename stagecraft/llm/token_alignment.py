@@ -33,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from stagecraft.llm.bpe import encode_text
-from stagecraft.llm.columns import col, others, stored, whole_groups
+from stagecraft.llm.columns import col, others, stored
 from stagecraft.llm.perfect_hash import PerfectHash
 from stagecraft.llm.token_counts import _processor
 from stagecraft.llm.words import in_chunks, mix
+from stagecraft.operators.blocks import whole_groups
 from stagecraft.session import run_dir
 
 PART_PAIRS = 1 << 21
