@@ -16,13 +16,16 @@ order. A file left by a lost or repeated task is not listed and never read.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -30,12 +33,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stagecraft.llm.columns import col
+from stagecraft.llm.words import in_chunks
 
 FILE_TOKENS = 1 << 28
 CACHED_WORDS = 700_000
+CHUNK_BYTES = 1 << 23  # of text encoded at a time
 FILES_SCHEMA = "part int, seq int, name string, n_docs long, n_tokens long, id_bytes int"
-#: Python splits words at these separators, the tokenizer does not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_MARK = "\0"
+_LETTERS = frozenset(string.ascii_letters)
 
 
 class EliasFano:
@@ -101,10 +106,11 @@ class EliasFano:
 
 
 class WordEncoder:
-    """Ids of texts for a tokenizer that never joins words across white space.
+    """Ids of texts for a tokenizer that joins neither words across white space nor letters with the signs after them.
 
-    Each word is encoded once by the library and kept, so that a text costs one
-    look-up a word; the ids equal those of the text encoded whole.
+    Each distinct word is encoded once by the library and kept. Arrow cuts the
+    texts into words and puts the ids together, so that Python handles only the
+    distinct words of many texts; the ids equal those of every text encoded whole.
     """
 
     def __init__(self, tokenizer: bytes):
@@ -113,22 +119,54 @@ class WordEncoder:
         self.dtype = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        added = "".join(t.content for t in self.library.get_added_tokens_decoder().values())
+        self.signs = "".join(set(string.punctuation).difference(added))
+        self.mark = self._ids([_MARK])[0]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes()
-                for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.dtype) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [[] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+    def _unknown(self, words: Iterable[str]) -> list[str]:
+        """The words not encoded yet."""
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        return [w for w in new if w not in self.known]
+
+    def _cut(self, word: str) -> tuple[str, str]:
+        """A word and the signs after its last letter, which the tokenizer never joins."""
+        stem = word.rstrip(self.signs)
+        return (stem, word[len(stem):]) if stem[-1:] in _LETTERS else (word, "")
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word. Many words are one text for the library, with a mark between them."""
+        for at in range(0, len(words), 1000):
+            some = words[at:at + 1000]
+            ids = self._ids([f" {_MARK} ".join(some)])[0]
+            marks = np.flatnonzero(ids == self.mark) if len(self.mark) == 1 else []
+            if len(marks) == len(some) - 1:
+                size, raw = ids.itemsize, ids.tobytes()
+                ends = [*(marks * size).tolist(), len(raw)]
+                yield from map(raw.__getitem__, map(slice, [0, *(e + size for e in ends)], ends))
+            else:  # a word holds the mark
+                yield from (x.tobytes() for x in self._ids(some))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, each text followed by ``end_id``, and the number of each text's."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known  # words still in use come back from older
-        new = set().union(*words).difference(self.known)
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        new = [w for w in new if w not in self.known]
-        self.known.update(zip(new, self._encode(new)))
-        get = self.known.__getitem__
-        return [b"".join(map(get, w)) if w or not t else self._encode([t])[0]
-                for t, w in zip(texts, words)]
+        new = self._unknown(distinct)
+        cut = [self._cut(w) for w in new]
+        parts = self._unknown(set(chain.from_iterable(cut)))
+        self.known.update(zip(parts, self._encode(parts)))
+        self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in zip(new, cut) if b)
+        coded = pa.array(map(self.known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        _, offsets, data = coded.buffers()
+        ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()] // np.dtype(self.dtype).itemsize
+        ids = np.frombuffer(data or b"", self.dtype)
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 @lru_cache(maxsize=2)
@@ -157,11 +195,11 @@ class _File:
         self.ids = self.store.open_output_stream(self.path + ".ids")
         self.docs, self.lengths, self.total = [], [], 0
 
-    def add(self, docs: np.ndarray, encoded: list[bytes]) -> None:
-        self.ids.write(b"".join(encoded))
+    def add(self, docs: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.ids.write(ids)
         self.docs.append(docs)
-        self.lengths.append(np.array([len(e) // self.id_bytes for e in encoded], np.int64))
-        self.total += int(self.lengths[-1].sum())
+        self.lengths.append(lengths)
+        self.total += len(ids)
 
     def close(self) -> pa.RecordBatch:
         self.ids.close()
@@ -175,12 +213,6 @@ class _File:
             ["part", "seq", "name", "n_docs", "n_tokens", "id_bytes"])
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
 def write_token_files(docs: DataFrame, tokenizer: bytes, end_id: int, folder: str,
                       id: str = "doc_id", text: str = "text") -> DataFrame:
     """Encode every whole text and write all ids below ``folder`` in order of document id.
@@ -194,16 +226,15 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, end_id: int, folder: st
     store.create_dir(root, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer)
-        end = np.array([end_id], encode.dtype).tobytes()
+        words = encoder(tokenizer)
         part, seq, out = TaskContext.get().partitionId(), 0, None
-        for b in _slices(batches):
-            out = out or _File(folder, part, seq, len(end))
-            out.add(b["id"].to_numpy(zero_copy_only=False),
-                    [e + end for e in encode.encode(b["text"].to_pylist())])
-            if out.total >= FILE_TOKENS:
-                yield out.close()
-                out, seq = None, seq + 1
+        for b in batches:
+            for at, texts in in_chunks(b["text"], CHUNK_BYTES):
+                out = out or _File(folder, part, seq, np.dtype(words.dtype).itemsize)
+                out.add(b["id"].slice(at, len(texts)).to_numpy(zero_copy_only=False), *words.encode(texts, end_id))
+                if out.total >= FILE_TOKENS:
+                    yield out.close()
+                    out, seq = None, seq + 1
         if out:
             yield out.close()
 

@@ -1,7 +1,9 @@
 import hashlib
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,25 @@ def test_token_files_of_odd_rows(odd_docs, scratch):
     assert min(r.doc_id for r in rows) == -(1 << 62)
     token_files.write_token_files(odd_docs.limit(0), tokenizer, 2, f"{scratch}/none")
     assert token_files.read_token_files(odd_docs.sparkSession, f"{scratch}/none").count() == 0
+
+
+def test_words_encoded_apart_give_the_ids_of_whole_texts():
+    encoder = token_files.WordEncoder(token_files.tokenizer_file())
+    # Texts made up for the test, with signs, marks and separators where a cut could change ids.
+    texts = ["It's here, isn't it?!.'s", "a\0b \0 c", "\0", "x<|endoftext|>. <|endoftext|>, y|>", "I\u0307. \u0130. e\u0301, =\u0338 a=\u0338",
+             "one\x1ctwo\xa0three\u3000four\x85", "", " \n\t ", "B2B, 3.5% (ok)...", "\u03a3\u03a3. \u03a3"]
+    ids, lengths = encoder.encode(pa.array(texts), 2)
+    want = [[*encoder.library.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == want
+
+
+def test_repeated_words_are_not_handled_one_by_one():
+    encoder = token_files.encoder(token_files.tokenizer_file())
+    texts = pa.array(["many words, few different ones " * 200_000])
+    tracemalloc.start()
+    try:
+        encoder.encode(texts, 2)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20_000_000  # a million Python strings take over 50 MB
