@@ -1,5 +1,9 @@
+import string
+import time
+
 from pyspark.sql import functions as F
 
+from stagecraft.functions import text as T
 from stagecraft.plans import tweets as TW
 from stagecraft.plans.tweet_analytics import word_frequency
 from stagecraft.schemas import TWEET_DATA
@@ -85,3 +89,28 @@ def test_word_frequency_keeps_no_state_per_line(spark, capsys):
     words.explain(True)
     aggregates = [x for x in capsys.readouterr().out.splitlines() if "Aggregate" in x]
     assert aggregates and not any("line_no" in x for x in aggregates)
+
+
+def test_blanking_signs_costs_no_more_than_a_few_passes_over_the_text(spark):
+    # Texts made up for the test.
+    text = F.concat(F.repeat(F.lit("Rute batal, sepeda rusak! @toko #42 "), 3), F.col("id").cast("string"))
+    rows = spark.range(0, 200_000, 1, 4).select(text.alias("text"))
+
+    def seconds(c):
+        taken = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.select(c).write.format("noop").mode("overwrite").save()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(T.sanitize_text("text")) < 4 * seconds(F.translate("text", " ,!@#", "     "))
+
+
+def test_every_other_code_point_becomes_one_space(spark):
+    points = [c for c in (*range(1, 0x3000), *range(0xFF00, 0x10000), 0x1F525, 0x1D7D8) if not 0xD800 <= c < 0xE000]
+    text = "".join(map(chr, points))
+    row = spark.createDataFrame([(text,)], "text string").select(T.sanitize_text("text"), T.sanitize_username("text")).first()
+    plain = set(string.ascii_letters + string.digits)
+    assert row[0] == "".join(c if c in plain else " " for c in text)
+    assert row[1] == "".join(c if c in plain or c == "_" else " " for c in text)
