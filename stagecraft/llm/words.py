@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
+CHUNK_BYTES = 1 << 18  # of texts handled at a time; their words take many times that
+SCAN_BYTES = 1 << 19
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -57,7 +59,7 @@ def _power(n: int) -> np.ndarray:
     global _powers
     if _powers.shape[1] < n:
         steps = np.array([[_BASE], [pow(_BASE, -1, 1 << 64)]], np.uint64)
-        grown = np.repeat(steps, max(n, 1 << 21), axis=1)
+        grown = np.repeat(steps, max(n, SCAN_BYTES), axis=1)
         grown[:, 0] = 1
         _powers = np.multiply.accumulate(grown, axis=1)
     return _powers
@@ -95,7 +97,7 @@ def _spans(data: np.ndarray, cuts: np.ndarray, table: np.ndarray) -> tuple[np.nd
     return starts, ends, (sums[ends] - sums[starts]) * power[1][starts]
 
 
-def find_words(texts: pa.Array, table: np.ndarray = PLAIN, size: int = 1 << 21) -> Words:
+def find_words(texts: pa.Array, table: np.ndarray = PLAIN, size: int = SCAN_BYTES) -> Words:
     """All words of ``texts``; no word spans two texts.
 
     ``size`` bytes are scanned at once, so that a long text, or a long word,
@@ -117,7 +119,7 @@ def find_words(texts: pa.Array, table: np.ndarray = PLAIN, size: int = 1 << 21)
     return Words(data, offsets, starts, ends, mix(sums), np.searchsorted(starts, offsets))
 
 
-def in_chunks(texts: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, pa.Array]]:
+def in_chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Slices of ``texts`` holding about ``size`` bytes or one text, with their first index."""
     _, offsets = text_bytes(texts)
     at = 0

@@ -1,5 +1,6 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stagecraft.llm import chosen_path, imatch, licenses, line_runs, quality, queries
-from stagecraft.llm.words import find_words
+from stagecraft.llm.words import find_words, in_chunks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -328,3 +329,13 @@ def test_alignment_is_no_longer_than_a_longest_common_subsequence():
 def test_license_scan_of_odd_rows(odd_docs):
     assert licenses.scan_licenses(odd_docs).filter(F.size("licenses") > 0).count() == 0
     assert licenses.scan_licenses(odd_docs.limit(0)).count() == 0
+
+
+def test_words_of_many_texts_take_little_memory():
+    texts = pa.array(["some words of a text that is like many others " * 60] * 3000)
+    tracemalloc.start()
+    for _, part in in_chunks(texts):
+        quality.text_metrics(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20
