@@ -4,7 +4,8 @@ Both tokenizers cut the same bytes, so two tokens are linked where their byte
 ranges overlap. How often two ids are linked in the whole corpus tells which
 ids stand for the same text, and needs a count for every pair of ids:
 
-1. All texts are encoded once with both tokenizers; the ids are stored.
+1. All texts are encoded once with both tokenizers, mostly by their distinct
+   words; the ids are stored.
 2. The distinct linked pairs are numbered by minimal perfect hashes, one for
    each part of the pairs, so that a part always fits into a task's memory.
 3. Every task counts its links in dense vectors indexed by these numbers. The
@@ -44,6 +45,8 @@ PART_PAIRS = 1 << 21
 BLOCK = 1 << 15
 HELD_LINKS = 1 << 22
 CHILDREN = 32
+CHUNK_BYTES = 1 << 21  # of text encoded at a time
+JOINED_WORDS = 1000
 RESULTS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
 
@@ -166,6 +169,89 @@ class _Reader:
             at = to
 
 
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\p{Z}]"
+_HELD = "\x01"  # stands for a blank at which a text is not cut
+#: Empty texts, those that white space begins or a blank ends, and those with signs that stand for blanks.
+_UNCUT = rf"^(?:{_SPACE}|$)| $|▁|{_HELD}"
+
+
+def _cut_words(texts: pa.Array) -> pa.ListArray:
+    """Texts cut at every blank that has no other blank beside it and no white space after it."""
+    for blanks in ("  ", _HELD + " "):
+        texts = pc.replace_substring(texts, blanks, _HELD * 2)
+    return pc.split_pattern(pc.replace_substring_regex(texts, f" ({_SPACE})", _HELD + r"\1"), " ")
+
+
+class _Encoder:
+    """Packed ids of texts, with a blank before each, from both tokenizers.
+
+    Both always cut before a single blank that is followed by a word. So each
+    distinct word between such blanks is encoded once, many of them as one text,
+    and Arrow puts the ids together. The few texts this does not fit are encoded whole.
+    """
+
+    def __init__(self, ranks: bytes, model: bytes):
+        library = _processor(model)
+        self.tables = rank_bytes(ranks), piece_bytes(model)
+        self.types = [_narrow(len(t)) for t in self.tables]
+        self.arrays = [pa.array(t, pa.large_binary()) for t in self.tables]
+        self.calls = (lambda text: encode_text(" " + text, ranks), lambda text: library.encode(text, num_threads=1))
+        self.cuts_words = not any(b" " in piece.lstrip(b" ") for piece in self.tables[1])
+
+    def _whole(self, texts: pa.Array) -> list[pa.Array]:
+        """The ids of every text; none where a tokenizer's tokens do not stand for its bytes."""
+        rows = []
+        for text in texts.to_pylist():
+            ids = [np.asarray(call(text), kind) for call, kind in zip(self.calls, self.types)] if text else [b"", b""]
+            if text and any(b"".join(map(table.__getitem__, x.tolist())) != (" " + text).encode()
+                            for table, x in zip(self.tables, ids)):
+                ids = [b"", b""]
+            rows.append([bytes(x) for x in ids])
+        return [pa.array(x, pa.large_binary()) for x in zip(*rows)] or [pa.array([], pa.large_binary())] * 2
+
+    def _each_word(self, k: int, words: pa.Array) -> pa.Array | None:
+        """One tokenizer's ids of every word; None if its tokens do not stand for the words' bytes."""
+        some = words.to_pylist()
+        texts = [" ".join(some[at:at + JOINED_WORDS]) for at in range(0, len(some), JOINED_WORDS)]
+        ids = np.concatenate([np.asarray(self.calls[k](t), self.types[k]) for t in texts])
+        pieces = self.arrays[k].take(pa.array(ids))
+        _, offsets, data = pieces.buffers()
+        ends = np.frombuffer(offsets, np.int64)[:len(ids) + 1]
+        word_ends = np.cumsum(pc.binary_length(words).to_numpy().astype(np.int64) + 1)
+        cuts = np.searchsorted(ends, np.concatenate([[0], word_ends]))
+        whole = pa.py_buffer("".join(" " + t for t in texts).encode())
+        if not data.slice(0, int(ends[-1])).equals(whole) or (ends[cuts[1:]] != word_ends).any():
+            return None
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(some), [
+            None, pa.py_buffer(cuts * ids.itemsize), pa.py_buffer(ids)])
+
+    def _by_words(self, texts: pa.Array) -> list[pa.Array]:
+        """As ``_whole``, by the distinct words."""
+        split = _cut_words(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = pc.replace_substring(words.dictionary, _HELD, " ")
+        coded = [self._each_word(k, distinct) for k in (0, 1)] if len(texts) else [None]
+        if any(x is None for x in coded):
+            return self._whole(texts)
+        out = []
+        for x in coded:
+            _, offsets, data = x.take(words.indices).buffers()
+            ends = np.frombuffer(offsets, np.int64)[split.offsets.to_numpy()]
+            out.append(pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), data]))
+        return out
+
+    def encode(self, texts: pa.Array) -> list[pa.Array]:
+        """The packed ids of every text from both tokenizers."""
+        texts = texts.fill_null("")
+        if not self.cuts_words:
+            return self._whole(texts)
+        uncut = pc.match_substring_regex(texts, _UNCUT)
+        order = np.argsort(uncut.to_numpy(zero_copy_only=False), kind="stable")
+        places = pa.array(np.argsort(order))
+        return [pa.concat_arrays(x).take(places) for x in zip(
+            self._by_words(texts.filter(pc.invert(uncut))), self._whole(texts.filter(uncut)))]
+
+
 def encoded_twice(docs: DataFrame, ranks: bytes, model: bytes, text: str = "text") -> DataFrame:
     """The other columns as ``doc``, ``n_bytes`` and the ids ``a`` and ``b`` of each text with a blank before it.
 
@@ -176,21 +262,14 @@ def encoded_twice(docs: DataFrame, ranks: bytes, model: bytes, text: str = "text
                          StructField("a", BinaryType()), StructField("b", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, tables = _processor(model), (rank_bytes(ranks), piece_bytes(model))
-        types = [_narrow(len(t)) for t in tables]
+        both = _Encoder(ranks, model)
         for batch in batches:
-            for at, part in in_chunks(batch["text"]):
-                rows = []
-                for t in part.to_pylist():
-                    ids = (encode_text(" " + t, ranks), library.encode(t, num_threads=1)) if t else ((), ())
-                    whole = (" " + t).encode() if t else b""
-                    if any(b"".join(map(table.__getitem__, x)) != whole for table, x in zip(tables, ids)):
-                        ids, whole = ((), ()), b""
-                    rows.append((len(whole), *(np.array(x, k).tobytes() for x, k in zip(ids, types))))
-                n_bytes, a, b = zip(*rows)
+            for at, part in in_chunks(batch["text"], CHUNK_BYTES):
+                a, b = both.encode(part)
+                n_bytes = pc.add(pc.binary_length(part.fill_null("")).cast(pa.int64()), 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].slice(at, len(part)), pa.array(n_bytes, pa.int64()), pa.array(a, pa.binary()),
-                     pa.array(b, pa.binary())], schema.names)
+                    [batch["doc"].slice(at, len(part)), pc.if_else(pc.greater(pc.binary_length(a), 0), n_bytes, 0),
+                     a.cast(pa.binary()), b.cast(pa.binary())], schema.names)
 
     return docs.select(F.struct(*others(docs, text, *RESULTS)).alias("doc"), col(text).alias("text")).mapInArrow(
         encode, schema)
@@ -271,7 +350,7 @@ def _counts(ids: DataFrame, ranks: bytes, model: bytes, hashes: str, parts: int)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, task = _Reader(ranks, model), TaskContext.get().partitionId()
         totals: dict[int, np.ndarray] = {}
-        held: list[np.ndarray] = []
+        held: list[tuple[np.ndarray, np.ndarray]] = []  # pairs and their parts
 
         def vectors() -> Iterator[pa.RecordBatch]:
             for part, total in totals.items():
@@ -283,21 +362,19 @@ def _counts(ids: DataFrame, ranks: bytes, model: bytes, hashes: str, parts: int)
             totals.clear()
 
         def add() -> Iterator[pa.RecordBatch]:
-            keys = np.concatenate(held)
+            for p in np.unique(np.concatenate([np.unique(part) for _, part in held])).tolist():
+                if p not in totals and len(totals) >= 4:  # only so many vectors stay in memory
+                    yield from vectors()
+                total = totals.setdefault(p, np.zeros(len(_hash_part(hashes, p)[1]), "<i8"))
+                for keys, part in held:  # one by one, since numbering takes many times their memory
+                    np.add.at(total, _numbers(hashes, p, keys[part == p]), 1)
             held.clear()
-            part = _part_of(keys, parts)
-            for p in range(parts) if parts > 1 else [0]:
-                own = keys[part == p] if parts > 1 else keys
-                if len(own):
-                    if p not in totals and len(totals) >= 4:  # only so many vectors stay in memory
-                        yield from vectors()
-                    total = totals.setdefault(p, np.zeros(len(_hash_part(hashes, p)[1]), "<i8"))
-                    np.add.at(total, _numbers(hashes, p, own), 1)
 
         for batch in batches:
             for _, a, b, links in reader.read(batch):
-                held.append(_keys(a[links.a], b[links.b]))
-                if sum(map(len, held)) >= most_held:
+                keys = _keys(a[links.a], b[links.b])
+                held.append((keys, _part_of(keys, parts).astype(np.int32)))
+                if sum(len(keys) for keys, _ in held) >= most_held:
                     yield from add()
         if held:
             yield from add()

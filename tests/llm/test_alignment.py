@@ -1,6 +1,8 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -93,3 +95,20 @@ def test_long_texts_are_aligned_in_stretches(files):
 
 def test_empty_table(spark, files):
     assert token_alignment.align_tokenizers(spark.createDataFrame([], "id long, text string"), *files).count() == 0
+
+
+def test_words_are_encoded_once_with_the_ids_of_whole_texts(files):
+    both, sizes = token_alignment._Encoder(*files), []
+    both.calls = [lambda text, call=call: sizes.append(len(text)) or call(text) for call in both.calls]
+    texts = pa.array([f"Some words, ümlauts\nand {n % 7} 'll  return.\n    " * 20 + "x" for n in range(500)])
+    ids = both.encode(texts)
+    assert sum(sizes) < 1000
+    assert ids == both._whole(texts)
+    rng = np.random.default_rng(5)
+    signs = [*" " * 8, *"ab's1.,\n\t\r 　▁é日\x00\x85\x1c", "'ll", "}\r", "word", "̈", "<s>"]
+    odd = pa.array(["".join(rng.choice(signs, n % 15)) for n in range(20_000)] + [None])  # made up for the test
+    assert both.encode(odd) == both._whole(odd)
+    cut = odd.filter(pc.invert(pc.match_substring_regex(odd, token_alignment._UNCUT)))
+    assert len(cut) > 3000 and both._each_word(0, cut) and both._each_word(1, cut)
+    both.calls = both.calls[:1] + [lambda text: [0]]  # a vocabulary that does not know the words
+    assert pc.sum(pc.binary_length(both.encode(texts)[1])).as_py() == 0
